@@ -1,0 +1,79 @@
+"""Hash buckets of tokens, identical to MLlib ``HashingTF``.
+
+``HashingTF`` places a term in bucket ``murmur3_x86_32(utf8(term), seed=42)``
+taken as a signed integer, modulo the number of features (non-negative).
+Spark SQL's ``hash`` uses a different tail rule, so it cannot reproduce these
+buckets; this small vectorized helper does, for the exported feature tables.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SEED = 42
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_M32 = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _M32
+    k = _rotl(k, 15)
+    return (k * _C2) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _M32
+    n = len(data)
+    end = n - n % 4
+    for i in range(0, end, 4):
+        h ^= _mix_k(int.from_bytes(data[i : i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _M32
+    k = 0
+    for shift, b in enumerate(data[end:]):
+        k ^= b << (8 * shift)
+    h ^= _mix_k(k)
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def bucket_of(term: str, num_features: int) -> int:
+    """Bucket of one term, as ``HashingTF`` computes it."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def term_buckets(tokens: Column, num_features: int) -> Column:
+    """Per row, the bucket of every token in order (an Arrow-batched pandas UDF)."""
+
+    @F.pandas_udf("array<int>")
+    def _buckets(lists: pd.Series) -> pd.Series:
+        cache: dict[str, int] = {}
+
+        def one(terms):
+            if terms is None:
+                return []
+            out = []
+            for t in terms:
+                b = cache.get(t)
+                if b is None:
+                    b = bucket_of(t, num_features)
+                    cache[t] = b
+                out.append(b)
+            return out
+
+        return lists.map(one)
+
+    return _buckets(tokens)
