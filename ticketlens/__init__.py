@@ -11,3 +11,19 @@ work stays on the executors.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python tasks (pandas UDFs and
+    mapInPandas) run on executors that do not have the package installed."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_with_tasks()
