@@ -31,8 +31,12 @@ def similar_requests(
     found = probes.select(probe_id, probe_vec).orderBy(probe_id).limit(MAX_PROBES + 1).collect()
     if len(found) > MAX_PROBES:
         raise ValueError(f"more than {MAX_PROBES} probes")
+    id_type = probes.schema[probe_id].dataType
     arr = F.array(
-        *[F.struct(F.lit(r[0]).alias("pid"), F.array(*[F.lit(float(x)) for x in r[1]]).alias("v")) for r in found]
+        *[
+            F.struct(F.lit(r[0]).cast(id_type).alias("pid"), F.array(*[F.lit(float(x)) for x in r[1]]).alias("v"))
+            for r in found
+        ]
     )
     v = F.col(vec_col).cast("array<double>")
     scores = F.transform(
