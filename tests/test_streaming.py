@@ -15,9 +15,9 @@ def write_file(folder, name, rows):
     d = os.path.join(folder, f"source_file={name}")
     os.makedirs(d, exist_ok=True)
     with open(os.path.join(d, "part-0.csv"), "w", newline="") as fh:
-        w = csv.writer(fh)
+        w = csv.writer(fh, quoting=csv.QUOTE_ALL)
         w.writerow(HEADER)
-        w.writerows(rows)
+        w.writerows([["\\N" if v is None else v for v in row] for row in rows])
 
 
 # Made-up requests for the test; one text has a comma inside quotes and one date is not a date.
@@ -47,6 +47,7 @@ def test_stream_equals_batch_across_restart(spark):
     assert first.problem_detail == 'water "gushing", hydrant' and first.latitude == 41.1
     second = rows[("f_000.csv", 2)]
     assert second.created_date is None and second.latitude is None and second.problem == " tree limb down"
+    assert second.borough == "" and rows[("f_001.csv", 1)].problem == ""
 
 
 def test_stream_classify_matches_batch(spark):

@@ -40,8 +40,10 @@ FILE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FILE_COLUMNS] + [T.StructField("source_file", T.StringType())]
 )
 
-# CSV dialect of the request files: RFC 4180 quoting, values kept exactly.
+# CSV dialect of the request files: RFC 4180 quoting, values kept exactly, and
+# null written as \N so that it stays distinct from an empty text.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "header": "true",
     "quote": '"',
     "escape": '"',
