@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlens.functions.partitioning import spread_for_training
 from ticketlens.functions.text import canonical_expr, literal_map, tokens_expr
 from ticketlens.operators.features import hashed_term_counts, label_index
 
@@ -58,7 +59,7 @@ def train_classifier(
         ),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
     ]
-    rows = rows.persist()
+    rows = spread_for_training(rows).persist()
     try:
         return Pipeline(stages=stages).fit(rows)
     finally:

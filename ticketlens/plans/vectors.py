@@ -69,15 +69,19 @@ def _word_sweep(spark: SparkSession, source: str, metric: str):
 
 def word_vector_run(spark: SparkSession, source: str) -> DataFrame:
     """Word vectors, mean vectors per row, k chosen by squared silhouette, k-means on all rows."""
-    docs = document_vectors(spark, source)
-    sweep, models = K.sweep_k(docs, "vector", KS, sample=200_000, metric="squared")
-    best_k = sweep.where("is_best").select("k").first()[0]
-    rows = K.as_vector(docs, "vector")
-    n = docs.count()
-    model = models[best_k] if n <= 200_000 else K.fit_kmeans(rows, best_k, max_iter=20, seed=42)
-    model.write().overwrite().save(_dir(spark, source, "models/kmeans_words"))
-    write_table(sweep, _dir(spark, source, "tables/word_sweep"))
-    assigned = K.assign_clusters(model, rows).select("unique_key", "cluster")
+    docs = document_vectors(spark, source).persist()
+    try:
+        sweep, models = K.sweep_k(docs, "vector", KS, sample=200_000, metric="squared")
+        best_k = sweep.where("is_best").select("k").first()[0]
+        rows = K.as_vector(docs, "vector")
+        n = docs.count()
+        model = models[best_k] if n <= 200_000 else K.fit_kmeans(rows, best_k, max_iter=20, seed=42)
+        model.write().overwrite().save(_dir(spark, source, "models/kmeans_words"))
+        write_table(sweep, _dir(spark, source, "tables/word_sweep"))
+        write_table(K.assign_clusters(model, rows).select("unique_key", "cluster"), _dir(spark, source, "tables/word_clusters"))
+    finally:
+        docs.unpersist()
+    assigned = read_stored(spark, _dir(spark, source, "tables/word_clusters"))
     labeled = assigned.join(
         usable(spark, source).select("unique_key", "label_canonical", "tokens").dropDuplicates(["unique_key"]),
         "unique_key",
@@ -123,31 +127,21 @@ def _label_per_key(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sentence_cluster_run(spark: SparkSession, source: str) -> DataFrame:
-    """Sentence vectors clustered with k chosen by silhouette (best of 10 starts per k)."""
+    """Sentence vectors clustered with k chosen by silhouette (best of 10 starts per k, all rows)."""
     vecs = text_vectors(spark, source)
-    rows = K.as_vector(vecs, "embedding").persist()
-    try:
-        results, models = [], {}
-        for k in KS:
-            model = K.fit_kmeans(rows, k, max_iter=20, seed=42, n_init=10)
-            sil, _ = K.silhouette_euclidean(K.assign_clusters(model, rows), "embedding", "cluster", 20_000, 42)
-            results.append((k, float(model.summary.trainingCost), sil))
-            models[k] = model
-        best = max(results, key=lambda r: (r[2], -r[0]))[0]
-        sweep = spark.createDataFrame(
-            [(k, c, s, k == best) for k, c, s in results], "k int, cost double, silhouette double, is_best boolean"
-        )
-        model = models[best]
-        model.write().overwrite().save(_dir(spark, source, "models/kmeans_sentences"))
-        write_table(sweep, _dir(spark, source, "tables/sentence_sweep"))
-        assigned = K.assign_clusters(model, rows).select("unique_key", "problem_detail", "embedding", "cluster")
-        stored = assigned.join(_label_per_key(spark, source), "unique_key", "left")
-        write_table(stored, _dir(spark, source, "tables/sentence_vectors"))
-        saved = read_stored(spark, _dir(spark, source, "tables/sentence_vectors"))
-        write_json(K.cluster_top_labels(saved), _dir(spark, source, "reports/sentence_cluster_labels"))
-        return saved.select("unique_key", "cluster")
-    finally:
-        rows.unpersist()
+    sweep, models = K.sweep_k(vecs, "embedding", KS, sample=None, metric="euclidean", n_init=10)
+    best = sweep.where("is_best").select("k").first()[0]
+    model = models[best]
+    model.write().overwrite().save(_dir(spark, source, "models/kmeans_sentences"))
+    write_table(sweep, _dir(spark, source, "tables/sentence_sweep"))
+    assigned = K.assign_clusters(model, K.as_vector(vecs, "embedding")).select(
+        "unique_key", "problem_detail", "embedding", "cluster"
+    )
+    stored = assigned.join(_label_per_key(spark, source), "unique_key", "left")
+    write_table(stored, _dir(spark, source, "tables/sentence_vectors"))
+    saved = read_stored(spark, _dir(spark, source, "tables/sentence_vectors"))
+    write_json(K.cluster_top_labels(saved), _dir(spark, source, "reports/sentence_cluster_labels"))
+    return saved.select("unique_key", "cluster")
 
 
 def compare_embeddings(spark: SparkSession, source: str) -> DataFrame:
