@@ -48,3 +48,15 @@ def test_job_matches_reference_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES[:12], ids=[c[0] for c in CASES[:12]])
 def test_job_matches_reference_sql_on_smallest_data(spark, sf0001, name, job, sql):
     assert_same(job(spark, sf0001), sf0001, sql)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    import os
+
+    return os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_same(job(spark, odd_dir), odd_dir, sql)

@@ -67,13 +67,16 @@ def classifier_training_run(spark: SparkSession, source: str) -> DataFrame:
     scored = C.score(model, test).select("unique_key", "label_canonical", "predicted_category", "confidence")
     reports = reports_dir(spark, source)
     write_json(E.per_class_metrics(scored, "label_canonical", "predicted_category"), f"{reports}/classifier_per_class")
-    write_json(_classifier_comparison(scored, train, test), f"{reports}/classifier_comparison")
+    pool = TB.classifier_rows(spark, source)
+    write_json(_classifier_comparison(scored, pool, train, test), f"{reports}/classifier_comparison")
     return scored
 
 
-def _classifier_comparison(scored: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+def _classifier_comparison(scored: DataFrame, pool: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Model pairs next to the keyword baseline (keywords from train) and the
+    majority baseline (most frequent label of the whole pool) on the same test rows."""
     keyword = B.keyword_predictions(train, test, 3)
-    majority = B.majority_predictions(train.unionByName(test), test)
+    majority = B.majority_predictions(pool, test)
     return B.compare_classifiers(scored, keyword, majority, target=0.75)
 
 
@@ -81,7 +84,7 @@ def compare_classifiers(spark: SparkSession, source: str) -> DataFrame:
     """The classifier next to the keyword and majority baselines on the same split."""
     train, test = classifier_split(spark, source)
     scored = C.classify(classifier_model(spark, source), test, keep_cols=("unique_key", "label_canonical"))
-    return _classifier_comparison(scored, train, test)
+    return _classifier_comparison(scored, TB.classifier_rows(spark, source), train, test)
 
 
 def classify_requests(spark: SparkSession, source: str) -> DataFrame:
