@@ -37,6 +37,9 @@ CASES = [
     ("regression_metrics", models.regression_metrics, Q.REGRESSION_METRICS_SQL),
     ("similar_requests", vectors.similar_requests, Q.SIMILAR_REQUESTS_SQL),
     ("bag_of_words", vectors.bag_of_words, Q.BAG_OF_WORDS_SQL),
+    ("duplicate_requests", profiling.duplicate_requests, Q.DUPLICATE_REQUESTS_SQL),
+    ("label_drift", profiling.label_drift, Q.LABEL_DRIFT_SQL),
+    ("resolution_by_area", profiling.resolution_by_area, Q.RESOLUTION_BY_AREA_SQL),
 ]
 
 
@@ -60,3 +63,13 @@ def odd_dir(data_root):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_district_volume_counts_every_placement(spark, sf001):
+    from pyspark.sql import functions as F
+
+    placed = spatial.assign_districts(spark, sf001)
+    volume = {r.boro_cd: r.requests for r in spatial.district_volume(spark, sf001).collect()}
+    assert sum(volume.values()) == placed.count()
+    assert volume[None] == placed.where(F.col("boro_cd").isNull()).count()
+    assert placed.select("unique_key").count() >= profiling.ingest_requests(spark, sf001).count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import prepare as P
 from ticketlens.operators import profile as R
+from ticketlens.operators import quality as QA
 from ticketlens.operators import sampling as S
 from ticketlens.operators.terms import term_lift, term_spikes
 from ticketlens.plans import tables as TB
@@ -158,3 +159,23 @@ def exact_stratified_sample(spark: SparkSession, source: str) -> DataFrame:
     base = TB.corpus(spark, source)
     rows = P.filter_text_length(P.keep_top_labels(base, 20), 3)
     return S.exact_stratified_sample(rows, 100000, seed=42)
+
+
+def duplicate_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Repeated rows and keys per feed, keys re-pulled with another status, keys shared by both feeds."""
+    feeds = {
+        "current": P.normalize_columns(TB.read_table(spark, source, "requests_current")),
+        "legacy": P.normalize_columns(TB.read_table(spark, source, "requests_legacy")),
+    }
+    return QA.duplicate_report(feeds)
+
+
+def label_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly share of the ten most frequent labels and its month-on-month change."""
+    return QA.label_drift(TB.corpus(spark, source), top=10)
+
+
+def resolution_by_area(spark: SparkSession, source: str) -> DataFrame:
+    """Requests and median hours to close per area and label."""
+    rows = P.normalize_area(TB.corpus(spark, source)).where(F.col("label_canonical").isNotNull())
+    return QA.resolution_by_group(rows, ["area", "label_canonical"])

@@ -430,3 +430,78 @@ vocab AS (
 )
 SELECT p.unique_key, p.term, v.term_index, CAST(p.cnt AS DOUBLE) AS cnt FROM per_row p JOIN vocab v USING (term)
 """
+
+DUPLICATE_REQUESTS_SQL = REQUESTS_CTE + """
+, cur AS (
+  SELECT unique_key,
+         coalesce(try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p')) AS created_date,
+         coalesce(try_strptime(closed_date, '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p')) AS closed_date,
+         agency, problem, problem_detail, location_type, incident_zip, borough,
+         try_cast(latitude AS DOUBLE) AS latitude, try_cast(longitude AS DOUBLE) AS longitude, status, resolution_description
+  FROM requests_current
+),
+leg AS (
+  SELECT unique_key,
+         coalesce(try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p')) AS created_date,
+         coalesce(try_strptime(closed_date, '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p')) AS closed_date,
+         agency, complaint_type AS problem, descriptor AS problem_detail, CAST(NULL AS VARCHAR) AS location_type,
+         incident_zip, borough, try_cast(latitude AS DOUBLE) AS latitude, try_cast(longitude AS DOUBLE) AS longitude,
+         status, resolution_description
+  FROM requests_legacy
+),
+both_feeds AS (SELECT 'current' AS feed, * FROM cur UNION ALL SELECT 'legacy', * FROM leg),
+per_key AS (
+  SELECT feed, unique_key, count(*) AS n, count(DISTINCT coalesce(status, chr(0))) AS st FROM both_feeds GROUP BY 1, 2
+),
+exact AS (
+  SELECT feed, count(*) AS n FROM both_feeds
+  GROUP BY feed, unique_key, created_date, closed_date, agency, problem, problem_detail, location_type, incident_zip,
+           borough, latitude, longitude, status, resolution_description
+),
+shared AS (
+  SELECT count(*) AS n FROM (SELECT DISTINCT unique_key FROM cur) a JOIN (SELECT DISTINCT unique_key FROM leg) b USING (unique_key)
+)
+SELECT k.feed, CAST(sum(k.n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE k.n > 1) AS repeated_keys,
+       CAST((SELECT sum(e.n - 1) FROM exact e WHERE e.feed = k.feed) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE k.st > 1) AS status_changed_keys,
+       CAST((SELECT n FROM shared) AS BIGINT) AS shared_keys
+FROM per_key k GROUP BY k.feed
+"""
+
+LABEL_DRIFT_SQL = REQUESTS_CTE + """
+, dated AS (SELECT date_trunc('month', created_date) AS month, label_canonical FROM corpus WHERE created_date IS NOT NULL),
+counts AS (SELECT month, label_canonical, count(*) AS requests FROM dated GROUP BY 1, 2),
+totals AS (SELECT month, sum(requests) AS total FROM counts GROUP BY 1),
+top AS (
+  SELECT label_canonical FROM counts WHERE label_canonical IS NOT NULL GROUP BY 1
+  ORDER BY sum(requests) DESC, label_canonical LIMIT 10
+),
+grid AS (
+  SELECT t.month, t.total, l.label_canonical, coalesce(c.requests, 0) AS requests
+  FROM totals t CROSS JOIN top l
+  LEFT JOIN counts c ON c.month = t.month AND c.label_canonical = l.label_canonical
+),
+shares AS (
+  SELECT *, requests / total AS share,
+         lag(month) OVER (PARTITION BY label_canonical ORDER BY month) AS prev_month,
+         lag(requests / total) OVER (PARTITION BY label_canonical ORDER BY month) AS prev_share
+  FROM grid
+)
+SELECT CAST(month AS DATE) AS month, label_canonical, CAST(requests AS BIGINT) AS requests, share,
+       CASE WHEN prev_month = month - INTERVAL 1 MONTH THEN share - prev_share
+            WHEN prev_month IS NOT NULL THEN share END AS share_change
+FROM shares
+"""
+
+RESOLUTION_BY_AREA_SQL = REQUESTS_CTE + """
+, rows AS (
+  SELECT upper(left(lower(borough), 1)) || substr(lower(borough), 2) AS area, label_canonical,
+         (epoch(date_trunc('second', closed_date)) - epoch(date_trunc('second', created_date))) / 3600.0 AS h
+  FROM corpus
+  WHERE lower(borough) IN ('northbank', 'eastmoor', 'harborside', 'westfield', 'southpoint')
+    AND label_canonical IS NOT NULL
+)
+SELECT area, label_canonical, count(*) AS requests, quantile_disc(h, 0.5) FILTER (WHERE h > 0) AS median_hours
+FROM rows GROUP BY 1, 2
+"""

@@ -56,3 +56,10 @@ def area_profile_tables(spark: SparkSession, source: str) -> tuple[DataFrame, Da
         F.col("grp").alias("area"), "rnk", "term"
     )
     return terms, R.area_volume(areas), R.area_top_labels(areas)
+
+
+def district_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Requests per district (a request in two overlapping districts counts in both);
+    the row with a null district counts the requests placed in none."""
+    placed = assign_districts(spark, source)
+    return placed.groupBy("boro_cd").agg(F.count(F.lit(1)).alias("requests"))
