@@ -9,6 +9,7 @@ reloaded model is the one a refit would give.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from ticketlens.operators.sampling import random_split as _random_split
 from ticketlens.operators.sampling import stratified_split as _stratified_split
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import write_json
-from ticketlens.sources.store import read_stored, write_table
-from ticketlens.workspace import dataset_dir, path_exists
+from ticketlens.sources.store import read_stored, stored, write_table
+from ticketlens.workspace import dataset_dir, fresh_dir, path_exists
 
 CLASSIFIER_FEATURES = 16384
 REGRESSOR_FEATURES = 4096
@@ -65,6 +66,7 @@ def classifier_training_run(spark: SparkSession, source: str) -> DataFrame:
     train, test = classifier_split(spark, source)
     model = classifier_model(spark, source)
     scored = C.score(model, test).select("unique_key", "label_canonical", "predicted_category", "confidence")
+    scored = stored(spark, scored, fresh_dir(spark, "classifier-test-scores"))
     reports = reports_dir(spark, source)
     write_json(E.per_class_metrics(scored, "label_canonical", "predicted_category"), f"{reports}/classifier_per_class")
     pool = TB.classifier_rows(spark, source)
@@ -197,6 +199,7 @@ def regressor_training_run(spark: SparkSession, source: str) -> DataFrame:
     scored = RG.predict_hours(v2, scored, "pred_v2")
     scored = B.median_predictions(train, scored, out_col="baseline")
     out = scored.select("unique_key", "label_canonical", "resolution_hours", "pred_v1", "pred_v2", "baseline")
+    out = stored(spark, out, fresh_dir(spark, "regressor-test-scores"))
     write_json(B.compare_regressors(out), f"{reports_dir(spark, source)}/regressor_comparison")
     return out
 
@@ -221,8 +224,6 @@ def assemble_features(spark: SparkSession, source: str) -> DataFrame:
     """Feature vectors of the regression rows (text, agency, area, category, hour, weekday)."""
     rows = TB.regression_rows(spark, source)
     out = RG.assemble_features(rows, categorical=("agency", "borough", "label_canonical"))
-    from pyspark.ml.functions import vector_to_array
-
     return out.select("unique_key", F.size(vector_to_array("features")).alias("n_features"), "features")
 
 
@@ -241,8 +242,8 @@ def publish_model_tables(spark: SparkSession, source: str) -> DataFrame:
     ]
     for name, part in zip(("classifier", "regressor_v1", "regressor_v2"), parts):
         write_table(part, f"{models}/{name}_tables")
-    stored = [read_stored(spark, f"{models}/{n}_tables") for n in ("classifier", "regressor_v1", "regressor_v2")]
-    return stored[0].unionByName(stored[1]).unionByName(stored[2])
+    tables = [read_stored(spark, f"{models}/{n}_tables") for n in ("classifier", "regressor_v1", "regressor_v2")]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
 def classifier_tables(spark: SparkSession, source: str) -> DataFrame:

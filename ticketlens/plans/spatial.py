@@ -12,7 +12,8 @@ from ticketlens.operators.terms import term_lift
 from ticketlens.plans import tables as TB
 from ticketlens.sources.districts import district_vertices
 from ticketlens.sources.reports import write_json
-from ticketlens.workspace import dataset_dir
+from ticketlens.sources.store import stored
+from ticketlens.workspace import dataset_dir, fresh_dir
 
 
 def read_districts(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +43,7 @@ def area_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     out = by_area.select(F.lit("area").alias("level"), "*").unionByName(
         by_district.select(F.lit("district").alias("level"), "*")
     )
-    out = out.select("level", "grp", "rnk", "term", "tf", "lift")
+    out = stored(spark, out.select("level", "grp", "rnk", "term", "tf", "lift"), fresh_dir(spark, "fingerprints"))
     reports = f"{dataset_dir(spark, source)}/reports"
     write_json(out.where(F.col("level") == "area"), f"{reports}/area_fingerprints")
     write_json(out.where(F.col("level") == "district"), f"{reports}/district_fingerprints")

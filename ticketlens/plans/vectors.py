@@ -15,8 +15,8 @@ from ticketlens.operators.sampling import exact_stratified_sample as _exact_samp
 from ticketlens.operators.similarity import similar_requests as _similar
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import nest, write_json
-from ticketlens.sources.store import read_stored, write_table
-from ticketlens.workspace import dataset_dir, path_exists
+from ticketlens.sources.store import read_stored, stored, write_table
+from ticketlens.workspace import dataset_dir, fresh_dir, path_exists
 
 KS = (5, 10, 15, 20, 25, 30)
 SYNONYM_PROBES = ("leak", "rat", "music", "hydrant", "graffiti", "zzzq")
@@ -181,7 +181,7 @@ def bag_of_words(spark: SparkSession, source: str) -> DataFrame:
 def topic_model_run(spark: SparkSession, source: str) -> DataFrame:
     """LDA with 25 topics over the usable rows; each row's topic mixture."""
     model, terms = topic_model(spark, source)
-    mixtures = TP.topic_mixtures(model, usable(spark, source), terms)
+    mixtures = stored(spark, TP.topic_mixtures(model, usable(spark, source), terms), fresh_dir(spark, "topic-mixtures"))
     reports = _dir(spark, source, "reports")
     write_json(TP.topic_terms(model, terms, 10), f"{reports}/topic_terms")
     write_json(TP.topic_share(mixtures), f"{reports}/topic_share")

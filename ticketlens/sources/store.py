@@ -51,8 +51,18 @@ def materialize(
 ) -> DataFrame:
     """The stored table at ``path`` if it is complete, else a fresh build of it."""
     if is_committed(spark, path):
-        stored = read_stored(spark, path)
-        if set(required_cols) <= set(stored.columns) and stored.count() >= min_rows:
-            return read_stored(spark, path, schema) if schema is not None else stored
+        existing = read_stored(spark, path)
+        if set(required_cols) <= set(existing.columns) and existing.count() >= min_rows:
+            return read_stored(spark, path, schema) if schema is not None else existing
     write(build(), path)
     return read_stored(spark, path, schema)
+
+
+def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` (replacing it) and returns the table read back.
+
+    Used when one result feeds several outputs (reports and the returned rows):
+    it is computed once, and what follows starts from the stored copy.
+    """
+    write_table(df, path)
+    return read_stored(spark, path)
