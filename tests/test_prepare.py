@@ -81,3 +81,31 @@ def test_temporal_features_sunday_is_one(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 7, 13, 5),)], "created_date timestamp")
     r = P.temporal_features(df).first()
     assert (r.hour_of_day, r.day_of_week) == (13.0, 1.0)
+
+
+def test_geojson_districts_read_into_vertices(spark):
+    import json
+    import os
+
+    from ticketlens.sources.districts import district_vertices, read_geojson_districts
+
+    # a made-up feature collection: one polygon with a hole and one two-part multipolygon
+    doc = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"boro_cd": 101}, "geometry": {"type": "Polygon", "coordinates": [
+                [[0, 0], [4, 0], [4, 4], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 1]]]}},
+            {"type": "Feature", "properties": {"boro_cd": 102}, "geometry": {"type": "MultiPolygon", "coordinates": [
+                [[[10, 0], [11, 0], [11, 1], [10, 0]]], [[[20, 0], [21, 0], [21, 1], [20, 0]]]]}},
+        ],
+    }
+    folder = tempfile.mkdtemp(prefix="tl-geo-")
+    path = os.path.join(folder, "districts.geojson")
+    with open(path, "w") as fh:
+        json.dump(doc, fh)
+    table = read_geojson_districts(spark, path)
+    got = {r.boro_cd: r for r in table.collect()}
+    assert got["101"].geometry_type == "Polygon" and len(got["101"].coordinates) == 1
+    assert len(got["101"].coordinates[0]) == 2 and len(got["102"].coordinates) == 2
+    verts = district_vertices(table).where("boro_cd = '102' AND part = 1").orderBy("vertex").collect()
+    assert [(v.lon, v.lat) for v in verts] == [(20.0, 0.0), (21.0, 0.0), (21.0, 1.0), (20.0, 0.0)]

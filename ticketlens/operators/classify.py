@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from ticketlens.functions.partitioning import spread_for_training
 from ticketlens.functions.text import canonical_expr, literal_map, tokens_expr
-from ticketlens.operators.features import hashed_term_counts, label_index
+from ticketlens.functions.murmur import term_buckets
+from ticketlens.operators.features import bucket_counts, label_index
 
 MAX_LABELS = 10_000
 
@@ -156,8 +157,8 @@ def score_from_tables(
 
     Rows are numbered, their (bucket, tf) pairs joined to the IDF and
     coefficient tables (broadcast: their size is bounded by labels x buckets),
-    and the per-(row, label) sums folded into a softmax per row. A missing
-    weight counts as 0; ties go to the earlier label in the list.
+    gathered per row in one shuffle and folded into a softmax. A missing weight
+    counts as 0; ties go to the earlier label in the list.
     """
     w = weights.where(F.col("model") == model)
     label_rows = w.where(F.col("kind") == "label").select("label", F.col("feature").cast("int").alias("idx"))
@@ -171,29 +172,27 @@ def score_from_tables(
         .select(F.col("feature").cast("int").alias("bucket"), "idx", F.col("weight").alias("coef"))
     )
     rows = df.select(*keep_cols, tokens_col).withColumn("_rid", F.monotonically_increasing_id())
-    pairs = hashed_term_counts(rows, num_features, tokens_col, keep_cols=("_rid",))
-    x = pairs.join(F.broadcast(idf), "bucket", "left").select(
-        "_rid", "bucket", (F.col("tf") * F.coalesce("idf", F.lit(0.0))).alias("x")
+    hashed = rows.select("_rid", *keep_cols, term_buckets(F.col(tokens_col), num_features).alias("_buckets"))
+    pairs = hashed.select("_rid", *keep_cols, F.explode_outer(bucket_counts("_buckets")).alias("_b")).select(
+        "_rid", *keep_cols, F.col("_b.bucket").alias("bucket"), F.col("_b.tf").alias("tf")
     )
-    dots = (
-        x.join(F.broadcast(coef), "bucket", "inner")
-        .groupBy("_rid", "idx")
-        .agg(F.sum(F.col("x") * F.col("coef")).alias("dot"))
-        .groupBy("_rid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("idx", "dot"))).alias("_dots"))
+    x = pairs.join(F.broadcast(idf), "bucket", "left").withColumn("x", F.col("tf") * F.coalesce("idf", F.lit(0.0)))
+    terms = x.join(F.broadcast(coef), "bucket", "left").select(
+        "_rid", *keep_cols, F.struct("idx", (F.col("x") * F.col("coef")).alias("v")).alias("_c")
     )
-    joined = rows.join(dots, "_rid", "left")
+    # one shuffle: every row's (label, contribution) pairs are gathered, then summed per label in the row
+    per_row = terms.groupBy("_rid", *keep_cols).agg(F.collect_list("_c").alias("_cs"))
     intercepts = F.array(*[F.lit(float(inter.get(lab, 0.0))) for lab in labels])
     scores = F.transform(
         F.sequence(F.lit(0), F.lit(n_labels - 1)),
-        lambda i: F.element_at(intercepts, i + 1) + F.coalesce(F.try_element_at(F.col("_dots"), i), F.lit(0.0)),
+        lambda i: F.element_at(intercepts, i + 1)
+        + F.aggregate(F.filter("_cs", lambda c: c["idx"] == i), F.lit(0.0), lambda a, c: a + c["v"]),
     )
     top = F.array_max("_scores")
     expd = F.transform("_scores", lambda s: F.exp(s - top))
     total = F.aggregate(expd, F.lit(0.0), lambda a, b: a + b)
-    best = F.array_position("_scores", top)
-    out = joined.withColumn("_scores", scores)
-    out = out.withColumn("_best", best).withColumn("_conf", F.lit(1.0) / total)
+    out = per_row.withColumn("_scores", scores)
+    out = out.withColumn("_best", F.array_position("_scores", top)).withColumn("_conf", F.lit(1.0) / total)
     label_arr = F.array(*[F.lit(x) for x in labels])
     return out.select(
         *keep_cols,

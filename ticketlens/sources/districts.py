@@ -29,20 +29,27 @@ def district_vertices(districts: DataFrame, id_col: str = "boro_cd") -> DataFram
     )
 
 
+# GeoJSON features with the coordinates kept as raw JSON text, so that polygons
+# and multipolygons (different nesting depths) share one declared schema.
+_FEATURES_SCHEMA = (
+    "features array<struct<properties: map<string,string>, geometry: struct<type: string, coordinates: string>>>"
+)
+
+
 def read_geojson_districts(spark: SparkSession, path: str, id_prop: str = "boro_cd") -> DataFrame:
     """District table (id, geometry_type, coordinates) from a GeoJSON feature collection.
 
     Polygons are lifted to one-part MultiPolygons so that every row has the
     same nesting depth.
     """
-    raw = spark.read.option("multiLine", True).json(path)
+    raw = spark.read.schema(_FEATURES_SCHEMA).option("multiLine", True).json(path)
     feats = raw.select(F.explode("features").alias("f"))
     typ = F.col("f.geometry.type")
-    text = F.to_json(F.col("f.geometry"))
-    poly = F.from_json(text, "struct<coordinates:array<array<array<double>>>>").coordinates
-    multi = F.from_json(text, "struct<coordinates:array<array<array<array<double>>>>>").coordinates
+    text = F.col("f.geometry.coordinates")
+    poly = F.from_json(text, "array<array<array<double>>>")
+    multi = F.from_json(text, "array<array<array<array<double>>>>")
     return feats.select(
-        F.col(f"f.properties.{id_prop}").cast("string").alias(id_prop),
+        F.col("f.properties").getItem(id_prop).alias(id_prop),
         typ.alias("geometry_type"),
         F.when(typ == "Polygon", F.array(poly)).otherwise(multi).alias("coordinates"),
     )
