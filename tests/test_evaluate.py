@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ticketlens.operators import baselines as B
 from ticketlens.operators import evaluate as E
@@ -84,3 +85,18 @@ def test_error_by_label(spark):
     df = spark.createDataFrame(rows, "label_canonical string, resolution_hours double, pred_v2 double, baseline double")
     r = B.error_by_label(df).first()
     assert (r.support, r.actual_median_hrs, r.mae_model_hrs, r.mae_baseline_hrs, r.lift_pct) == (4, 2.5, 1.0, 2.0, 50.0)
+
+
+def test_keyword_join_path_equals_inline_path(spark):
+    train = spark.createDataFrame(
+        [("A", ["rat", "mouse"])] * 3 + [("B", ["heat", "cold"])] * 2 + [("C", ["rat", "cold", "zzz"])] * 2,
+        "label_canonical string, tokens array<string>",
+    )
+    test = spark.createDataFrame(
+        [(f"k{i}", "A", t) for i, t in enumerate([["zzz"], ["cold", "heat"], ["rat", "cold"], [], ["zzz", "rat", "cold"]])],
+        "unique_key string, label_canonical string, tokens array<string>",
+    )
+    inline = {r.unique_key: r.predicted for r in B.keyword_predictions(train, test, 3).collect()}
+    sizes = train.groupBy("label_canonical").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = B._keyword_predictions_by_join(sizes, B.class_keywords(train, 3), test, "label_canonical", "tokens")
+    assert {r.unique_key: r.predicted for r in joined.collect()} == inline

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.ranking import top_n_per_group
@@ -53,13 +53,12 @@ def keyword_predictions(
     rows with no join and no shuffle.
     """
     sizes = train.where(F.col(label_col).isNotNull()).groupBy(label_col).agg(F.count(F.lit(1)).alias("_rows"))
-    kw = class_keywords(train, n, label_col, tokens_col).groupBy(label_col).agg(
-        F.collect_list("token").alias("_kw")
-    )
+    keywords = class_keywords(train, n, label_col, tokens_col)
+    kw = keywords.groupBy(label_col).agg(F.collect_list("token").alias("_kw"))
     table = sizes.join(kw, label_col, "left").orderBy(F.desc("_rows"), F.asc(label_col))
     entries = table.limit(MAX_KEYWORD_LABELS + 1).collect()
     if len(entries) > MAX_KEYWORD_LABELS:
-        raise ValueError(f"more than {MAX_KEYWORD_LABELS} training labels")
+        return _keyword_predictions_by_join(sizes, keywords, test, label_col, tokens_col)
     structs = [
         F.struct(
             F.lit(-i).alias("prio"),
@@ -79,6 +78,26 @@ def keyword_predictions(
     return test.withColumn("predicted", F.array_max(scored)["label"])
 
 
+def _keyword_predictions_by_join(
+    sizes: DataFrame, keywords: DataFrame, test: DataFrame, label_col: str, tokens_col: str
+) -> DataFrame:
+    """The same predictions when there are too many labels to inline: each test row's
+    distinct tokens are joined to the (label, keyword) table, overlaps counted per
+    (row, label), and the best label per row taken by (overlap, label priority)."""
+    prio = sizes.withColumn("_prio", F.row_number().over(Window.orderBy(F.desc("_rows"), F.asc(label_col))))
+    default = prio.where(F.col("_prio") == 1).select(label_col).scalar()
+    rows = test.withColumn("_rid", F.monotonically_increasing_id())
+    toks = rows.select("_rid", F.explode(F.array_distinct(F.col(tokens_col))).alias("token"))
+    overlap = toks.join(keywords.select(label_col, "token"), "token").groupBy("_rid", label_col).agg(
+        F.count(F.lit(1)).alias("_overlap")
+    )
+    best = overlap.join(prio.select(label_col, "_prio"), label_col).groupBy("_rid").agg(
+        F.max(F.struct("_overlap", (-F.col("_prio")).alias("_neg"), F.col(label_col).alias("_label"))).alias("_best")
+    )
+    out = rows.join(best, "_rid", "left")
+    return out.withColumn("predicted", F.coalesce(F.col("_best._label"), default)).drop("_rid", "_best")
+
+
 def median_predictions(
     train: DataFrame, test: DataFrame, label_col: str = "label_canonical", value_col: str = "resolution_hours",
     out_col: str = "predicted_hours",
