@@ -271,17 +271,26 @@ def live_agreement(spark: SparkSession, source: str) -> DataFrame:
     return _agree(classifier_model(spark, source), latest, mapping, stops, lemmas)
 
 
+def triage_lookups(spark: SparkSession, source: str) -> dict:
+    """Label medians, area profiles and the overall median used by triage."""
+    from ticketlens.operators.triage import triage_tables
+    from ticketlens.plans import spatial
+
+    tables = triage_tables(TB.corpus(spark, source), *spatial.area_profile_tables(spark, source))
+    # stored once, so that every use (and every micro-batch of a stream) reads two small tables
+    tables["medians"] = stored(spark, tables["medians"], fresh_dir(spark, "triage-label-medians"))
+    tables["areas"] = stored(spark, tables["areas"], fresh_dir(spark, "triage-area-profiles"))
+    return tables
+
+
 def triage_requests(spark: SparkSession, source: str) -> DataFrame:
     """Triage of incoming requests: category, expected time, speed class, area profile."""
     from ticketlens.operators.triage import triage
-    from ticketlens.plans import spatial
 
     mapping, stops, lemmas = TB.lookups(spark, source)
     incoming = TB.read_table(spark, source, "request_stream")
     prepared = C.ensure_prepared(incoming, mapping, stops, lemmas)
-    corpus = TB.corpus(spark, source)
-    profile = spatial.area_profile_tables(spark, source)
-    return triage(classifier_model(spark, source), prepared, corpus, *profile)
+    return triage(classifier_model(spark, source), prepared, triage_lookups(spark, source))
 
 
 def model_roundtrip(spark: SparkSession, source: str) -> DataFrame:

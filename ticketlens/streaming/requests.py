@@ -128,6 +128,23 @@ def stream_score_unlabeled(
     )
 
 
+def stream_triage(
+    stream: DataFrame,
+    model,
+    lookups: dict,
+    mapping: Mapping[str, str],
+    stops: Sequence[str] = (),
+    lemmas: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Triage of every streamed request (see ``ticketlens.operators.triage.triage``),
+    with the batch time; the lookup tables are static and joined to each micro-batch."""
+    from ticketlens.operators.triage import triage
+
+    rows = stream.withColumn("label_canonical", canonical_expr(F.col("problem"), mapping))
+    rows = rows.withColumn("tokens", tokens_expr(F.col("problem_detail"), stops, lemmas))
+    return triage(model, rows, lookups).withColumn("processed_at", F.current_timestamp())
+
+
 def stream_append(
     df: DataFrame,
     path: str,
