@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.dates import parse_double, parse_timestamp, whole_second_hours
-from ticketlens.functions.text import canonical_expr, strip_ws, tokens_expr
+from ticketlens.functions.text import TOKEN_SPLIT, canonical_expr, strip_ws, tokens_expr
 
 REQUEST_COLUMNS = (
     "unique_key",
@@ -131,16 +131,29 @@ def _bounded_pairs(table: DataFrame, key: str, value: str, vocab: DataFrame | No
     return {r[0]: r[1] for r in small.collect()}
 
 
-def label_mapping(label_map: DataFrame, raw_col: str = "raw_label", canonical_col: str = "canonical_label") -> dict[str, str]:
-    return _bounded_pairs(label_map, raw_col, canonical_col)
+def text_vocabulary(df: DataFrame, text_col: str, out_col: str = "term") -> DataFrame:
+    """Distinct pieces of a text column as the tokenizer splits them (before filters)."""
+    pieces = df.select(F.explode(F.split(F.lower(F.col(text_col)), TOKEN_SPLIT)).alias(out_col))
+    return pieces.distinct()
 
 
-def stopword_list(stop_terms: DataFrame, term_col: str = "term") -> list[str]:
-    return sorted(_bounded_pairs(stop_terms.withColumn("_v", F.lit("")), term_col, "_v"))
+def label_mapping(
+    label_map: DataFrame, raw_col: str = "raw_label", canonical_col: str = "canonical_label", vocab: DataFrame | None = None
+) -> dict[str, str]:
+    """Lower-case spelling to canonical label, as a bounded dict."""
+    return _bounded_pairs(label_map, raw_col, canonical_col, vocab)
 
 
-def lemma_mapping(lemma_pairs: DataFrame, token_col: str = "token", lemma_col: str = "lemma") -> dict[str, str]:
-    return _bounded_pairs(lemma_pairs, token_col, lemma_col)
+def stopword_list(stop_terms: DataFrame, term_col: str = "term", vocab: DataFrame | None = None) -> list[str]:
+    """Stopwords of every list, as a bounded, sorted list."""
+    return sorted(_bounded_pairs(stop_terms.withColumn("_v", F.lit("")), term_col, "_v", vocab))
+
+
+def lemma_mapping(
+    lemma_pairs: DataFrame, token_col: str = "token", lemma_col: str = "lemma", vocab: DataFrame | None = None
+) -> dict[str, str]:
+    """Token to lemma, as a bounded dict."""
+    return _bounded_pairs(lemma_pairs, token_col, lemma_col, vocab)
 
 
 def canonical_label(

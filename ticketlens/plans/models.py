@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.functions.partitioning import in_parallel
 from ticketlens.operators import baselines as B
 from ticketlens.operators import classify as C
 from ticketlens.operators import evaluate as E
@@ -193,8 +194,7 @@ def regressor_model(spark: SparkSession, source: str, version: str) -> PipelineM
 def regressor_training_run(spark: SparkSession, source: str) -> DataFrame:
     """Fit both regressors, score the test rows next to the median baseline, write the metrics."""
     train, test = regressor_split(spark, source)
-    v1 = regressor_model(spark, source, "v1")
-    v2 = regressor_model(spark, source, "v2")
+    v1, v2 = in_parallel(lambda v: regressor_model(spark, source, v), ["v1", "v2"])
     scored = RG.predict_hours(v1, test, "pred_v1")
     scored = RG.predict_hours(v2, scored, "pred_v2")
     scored = B.median_predictions(train, scored, out_col="baseline")

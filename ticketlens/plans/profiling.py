@@ -41,8 +41,8 @@ def prepare_corpus(spark: SparkSession, source: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, source: str) -> DataFrame:
     """Long documents tokenized with the request tokenizer."""
-    _, stops, lemmas = TB.lookups(spark, source)
     docs = TB.read_table(spark, source, "documents").select("doc_id", "lang", "text")
+    _, stops, lemmas = TB.lookups(spark, source, vocab=P.text_vocabulary(docs, "text"))
     out = P.tokenize(docs, stops, lemmas, input_col="text")
     return out.select("doc_id", "lang", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
 
