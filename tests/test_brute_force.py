@@ -82,3 +82,31 @@ def test_published_labels_match_label_codes(spark, sf001):
     kinds = {(r.model, r.kind) for r in table.select("model", "kind").distinct().collect()}
     assert ("regressor_v2", "median") in kinds and ("regressor_v1", "intercept") in kinds
     assert table.where((F.col("model") == "classifier") & (F.col("kind") == "coef") & (F.col("weight") == 0)).count() == 0
+
+
+def test_metrics_equal_mllib_evaluators(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    from ticketlens.functions.text import literal_map
+    from ticketlens.operators import evaluate as E
+
+    scored = models.classifier_training_run(spark, sf001)
+    mine = E.classification_metrics(scored, "label_canonical", "predicted_category").first()
+    labels = sorted({r[0] for r in scored.select("label_canonical").union(scored.select("predicted_category")).distinct().collect()})
+    codes = literal_map({lab: str(i) for i, lab in enumerate(labels)})
+    coded = scored.select(
+        F.element_at(codes, F.col("label_canonical")).cast("double").alias("label"),
+        F.element_at(codes, F.col("predicted_category")).cast("double").alias("prediction"),
+    )
+    ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert mine.accuracy == pytest.approx(ev.evaluate(coded, {ev.metricName: "accuracy"}), abs=1e-12)
+    assert mine.weighted_f1 == pytest.approx(ev.evaluate(coded, {ev.metricName: "f1"}), abs=1e-12)
+
+    reg = models.regressor_training_run(spark, sf001)
+    r = E.regression_metrics(reg, "resolution_hours", "pred_v2").first()
+    rev = RegressionEvaluator(labelCol="resolution_hours", predictionCol="pred_v2")
+    assert r.mae == pytest.approx(rev.evaluate(reg, {rev.metricName: "mae"}), rel=1e-9)
+    assert r.rmse == pytest.approx(rev.evaluate(reg, {rev.metricName: "rmse"}), rel=1e-9)
+    assert r.r2 == pytest.approx(rev.evaluate(reg, {rev.metricName: "r2"}), rel=1e-9)
+    majority = models.compare_classifiers(spark, sf001).where("system = 'majority'").first()
+    assert mine.accuracy >= majority.accuracy

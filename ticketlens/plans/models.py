@@ -26,7 +26,7 @@ from ticketlens.operators.sampling import stratified_split as _stratified_split
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import write_json
 from ticketlens.sources.store import read_stored, stored, write_table
-from ticketlens.workspace import dataset_dir, fresh_dir, path_exists
+from ticketlens.workspace import build_lock, dataset_dir, fresh_dir, path_exists
 
 CLASSIFIER_FEATURES = 16384
 REGRESSOR_FEATURES = 4096
@@ -55,11 +55,12 @@ def classifier_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataF
 def classifier_model(spark: SparkSession, source: str) -> PipelineModel:
     """The saved classifier, trained on the train split when missing."""
     path = f"{models_dir(spark, source)}/classifier"
-    if not _saved(spark, path):
-        train, _ = classifier_split(spark, source)
-        model = C.train_classifier(train, num_features=CLASSIFIER_FEATURES, min_doc_freq=10, reg_param=0.01, max_iter=20)
-        model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    with build_lock(path):
+        if not _saved(spark, path):
+            train, _ = classifier_split(spark, source)
+            model = C.train_classifier(train, num_features=CLASSIFIER_FEATURES, min_doc_freq=10, reg_param=0.01, max_iter=20)
+            model.write().overwrite().save(path)
+        return PipelineModel.load(path)
 
 
 def classifier_training_run(spark: SparkSession, source: str) -> DataFrame:
@@ -184,11 +185,12 @@ def regressor_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
 def regressor_model(spark: SparkSession, source: str, version: str) -> PipelineModel:
     """Saved regressor v1 (no category) or v2 (with the one-hot category)."""
     path = f"{models_dir(spark, source)}/regressor_{version}"
-    if not _saved(spark, path):
-        train, _ = regressor_split(spark, source)
-        model = RG.train_regressor(train, with_label=(version == "v2"), num_features=REGRESSOR_FEATURES)
-        model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    with build_lock(path):
+        if not _saved(spark, path):
+            train, _ = regressor_split(spark, source)
+            model = RG.train_regressor(train, with_label=(version == "v2"), num_features=REGRESSOR_FEATURES)
+            model.write().overwrite().save(path)
+        return PipelineModel.load(path)
 
 
 def regressor_training_run(spark: SparkSession, source: str) -> DataFrame:
@@ -248,9 +250,11 @@ def publish_model_tables(spark: SparkSession, source: str) -> DataFrame:
 
 def classifier_tables(spark: SparkSession, source: str) -> DataFrame:
     path = f"{models_dir(spark, source)}/classifier_tables"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_table(C.model_tables(spark, classifier_model(spark, source), "classifier"), path)
-    return read_stored(spark, path)
+    model = classifier_model(spark, source)
+    with build_lock(path):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_table(C.model_tables(spark, model, "classifier"), path)
+        return read_stored(spark, path)
 
 
 def score_from_weights(spark: SparkSession, source: str) -> DataFrame:

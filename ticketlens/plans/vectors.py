@@ -16,7 +16,7 @@ from ticketlens.operators.similarity import similar_requests as _similar
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import nest, write_json
 from ticketlens.sources.store import read_stored, stored, write_table
-from ticketlens.workspace import dataset_dir, fresh_dir, path_exists
+from ticketlens.workspace import build_lock, dataset_dir, fresh_dir, path_exists
 
 KS = (5, 10, 15, 20, 25, 30)
 SYNONYM_PROBES = ("leak", "rat", "music", "hydrant", "graffiti", "zzzq")
@@ -39,17 +39,20 @@ def usable(spark: SparkSession, source: str) -> DataFrame:
 
 def word_vector_model(spark: SparkSession, source: str) -> Word2VecModel:
     path = _dir(spark, source, "models/word2vec")
-    if not _saved(spark, path):
-        EM.train_word_vectors(usable(spark, source)).write().overwrite().save(path)
-    return Word2VecModel.load(path)
+    with build_lock(path):
+        if not _saved(spark, path):
+            EM.train_word_vectors(usable(spark, source)).write().overwrite().save(path)
+        return Word2VecModel.load(path)
 
 
 def word_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The stored (word, vector) table of the word-vector model."""
     path = _dir(spark, source, "tables/word_vectors")
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_table(EM.word_vector_table(word_vector_model(spark, source)), path)
-    return read_stored(spark, path)
+    model = word_vector_model(spark, source)
+    with build_lock(path):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_table(EM.word_vector_table(model), path)
+        return read_stored(spark, path)
 
 
 def document_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -162,12 +165,13 @@ def topic_model(spark: SparkSession, source: str):
     """The saved topic model and its vocabulary, fitted when missing."""
     path = _dir(spark, source, "models/lda")
     vocab_path = _dir(spark, source, "tables/lda_vocabulary")
-    if not (_saved(spark, path) and path_exists(spark, f"{vocab_path}/_SUCCESS")):
-        model, terms = TP.fit_topics(usable(spark, source), k=25, max_iter=20, seed=42)
-        model.write().overwrite().save(path)
-        write_table(spark.createDataFrame(list(enumerate(terms)), "term_index int, term string"), vocab_path)
-    terms = [r["term"] for r in read_stored(spark, vocab_path).orderBy("term_index").collect()]
-    return LocalLDAModel.load(path), terms
+    with build_lock(path):
+        if not (_saved(spark, path) and path_exists(spark, f"{vocab_path}/_SUCCESS")):
+            model, terms = TP.fit_topics(usable(spark, source), k=25, max_iter=20, seed=42)
+            model.write().overwrite().save(path)
+            write_table(spark.createDataFrame(list(enumerate(terms)), "term_index int, term string"), vocab_path)
+        terms = [r["term"] for r in read_stored(spark, vocab_path).orderBy("term_index").collect()]
+        return LocalLDAModel.load(path), terms
 
 
 def bag_of_words(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.workspace import is_committed
+from ticketlens.workspace import build_lock, is_committed
 
 # Timestamps before 1900 must round-trip unchanged (proleptic calendar).
 _WRITE_OPTIONS = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
@@ -50,12 +50,13 @@ def materialize(
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """The stored table at ``path`` if it is complete, else a fresh build of it."""
-    if is_committed(spark, path):
-        existing = read_stored(spark, path)
-        if set(required_cols) <= set(existing.columns) and existing.count() >= min_rows:
-            return read_stored(spark, path, schema) if schema is not None else existing
-    write(build(), path)
-    return read_stored(spark, path, schema)
+    with build_lock(path):
+        if is_committed(spark, path):
+            existing = read_stored(spark, path)
+            if set(required_cols) <= set(existing.columns) and existing.count() >= min_rows:
+                return read_stored(spark, path, schema) if schema is not None else existing
+        write(build(), path)
+        return read_stored(spark, path, schema)
 
 
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -10,12 +10,28 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOT: str | None = None
 
+# Layout version of stored tables and models; a new version never reuses
+# artifacts written under an older one.
+STORE_VERSION = "2"
+
+_BUILD_LOCKS: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
+_LOCKS_GUARD = threading.Lock()
+
+
+def build_lock(path: str) -> threading.RLock:
+    """A per-path lock, so that jobs run from several threads build a stored
+    table or model once instead of writing it concurrently."""
+    with _LOCKS_GUARD:
+        return _BUILD_LOCKS[path]
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared base folder for this library's stored tables and models."""
@@ -41,7 +57,7 @@ def source_key(*parts: object) -> str:
 def dataset_dir(spark: SparkSession, source: str) -> str:
     """Folder for the tables and models derived from one input folder."""
     name = os.path.basename(os.path.normpath(source)) or "data"
-    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source))}"
+    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source), STORE_VERSION)}"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
