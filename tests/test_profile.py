@@ -80,3 +80,22 @@ def test_latest_requests_ties_by_key_desc(spark):
     rows = [("1", t, "a", "x", "b"), ("2", t, "a", "x", "b"), ("3", t - dt.timedelta(1), "a", "x", "b")]
     df = spark.createDataFrame(rows, "unique_key string, created_date timestamp, problem string, problem_detail string, borough string")
     assert [r.unique_key for r in R.latest_requests(df, 2).collect()] == ["2", "1"]
+
+
+def test_medians_match_plain_definition(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for g in ("a", "b", "c", None):
+        n = rng.randint(1, 60)
+        rows += [(g, rng.choice([0.0, -1.5, 1e-4, 3.0, 3.0, 250.0, rng.uniform(-50, 5000)])) for _ in range(n)]
+    rows += [("d", None), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "g string, h double")
+    low = {r.g: r.m for r in R.lower_median(df, ["g"], "h", "m").collect()}
+    mid = {r.g: r.m for r in R.interpolated_median(df, ["g"], "h", "m").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        assert low[g] == vals[(n + 1) // 2 - 1 if n % 2 else n // 2 - 1]
+        assert mid[g] == (vals[(n + 1) // 2 - 1] + vals[n // 2]) / 2

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.dates import whole_second_hours
@@ -115,43 +115,86 @@ def area_top_labels(df: DataFrame, area_col: str = "area", label_col: str = "lab
     return ranked.select(area_col, F.col("rnk").cast("int"), label_col, "requests")
 
 
-def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
-    """Exact lower median per group: the smallest value h with at least half the values <= h.
+# Order-preserving bins of doubles: 64 per power of two, negatives below zero.
+_BINS_PER_OCTAVE = 64
+
+
+def _value_bin(v: Column) -> Column:
+    octave = F.floor(F.log2(F.abs(v)) * _BINS_PER_OCTAVE)
+    return (
+        F.when(v > 0, octave)
+        .when(v == 0, F.lit(-(10**9)))
+        .otherwise(F.lit(-2 * 10**9) - octave)
+        .cast("long")
+    )
+
+
+def _values_at_positions(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, positions: dict[str, Column]
+) -> DataFrame:
+    """For each group and each named position (1-based, from the group's total
+    ``_tot``), the value at that position in ascending order.
 
-    Values are first counted per (group, value) with a map-side partial
-    aggregate, so a hot group shuffles one row per distinct value, not per row.
+    Exact and two-level: rows are counted per (group, value bin) map-side, the
+    bin holding each position is found from running sums over the bins (a small
+    table), and only that bin's distinct values are ranked. A hot group never
+    sorts more than one bin's distinct values in one task.
     """
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols)
-    cum = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *group_cols, value_col, F.sum("_n").over(cum).alias("_cum"), F.sum("_n").over(w).alias("_tot")
+    rows = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    rows = rows.withColumn("_bin", _value_bin(F.col("_v")))
+    bins = rows.groupBy(*group_cols, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+    run = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    bins = bins.select(
+        *group_cols, "_bin", "_n",
+        F.sum("_n").over(run).alias("_cum"),
+        F.sum("_n").over(Window.partitionBy(*group_cols)).alias("_tot"),
     )
-    hit = ranked.where(F.col("_cum") * 2 >= F.col("_tot"))
-    return hit.groupBy(*group_cols).agg(F.min(value_col).alias(out_col))
+    targets = None
+    for name, pos in positions.items():
+        hit = bins.withColumn("_pos", pos).where(
+            (F.col("_cum") - F.col("_n") < F.col("_pos")) & (F.col("_cum") >= F.col("_pos"))
+        )
+        hit = hit.select(
+            *group_cols, "_bin", (F.col("_pos") - (F.col("_cum") - F.col("_n"))).alias("_local"),
+            F.lit(name).alias("_which"),
+        )
+        targets = hit if targets is None else targets.unionByName(hit)
+    keys = [*group_cols, "_bin"]
+    wanted = targets.select(*keys).distinct()
+    values = _join_null_safe(rows, wanted, keys, "left_semi")
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_vcum", F.sum("_c").over(within))
+    picked = _join_null_safe(counts, targets, keys, "inner").where(
+        (F.col("_vcum") - F.col("_c") < F.col("_local")) & (F.col("_vcum") >= F.col("_local"))
+    )
+    return picked.groupBy(*group_cols).pivot("_which", list(positions)).agg(F.first("_v"))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where a null key matches a null key (null is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{c}" for c in keys])
+
+
+def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact lower median per group: the smallest value h with at least half the values <= h."""
+    picked = _values_at_positions(df, group_cols, value_col, {"lo": F.ceil(F.col("_tot") / 2)})
+    return picked.select(*group_cols, F.col("lo").alias(out_col))
 
 
 def interpolated_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median per group; the mean of the two middle values for an even count."""
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols)
-    cum = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *group_cols,
-        value_col,
-        F.sum("_n").over(cum).alias("_cum"),
-        F.sum("_n").over(w).alias("_tot"),
-        "_n",
-    )
-    lo_pos = F.floor((F.col("_tot") + 1) / 2)
-    hi_pos = F.floor(F.col("_tot") / 2) + 1
-    start = F.col("_cum") - F.col("_n") + 1
-    picked = ranked.select(
-        *group_cols,
-        F.when((start <= lo_pos) & (F.col("_cum") >= lo_pos), F.col(value_col)).alias("_lo"),
-        F.when((start <= hi_pos) & (F.col("_cum") >= hi_pos), F.col(value_col)).alias("_hi"),
+    picked = _values_at_positions(
+        df, group_cols, value_col,
+        {"lo": F.floor((F.col("_tot") + 1) / 2), "hi": F.floor(F.col("_tot") / 2) + 1},
     )
-    return picked.groupBy(*group_cols).agg(((F.max("_lo") + F.max("_hi")) / 2.0).alias(out_col))
+    return picked.select(*group_cols, ((F.col("lo") + F.col("hi")) / 2.0).alias(out_col))
 
 
 def positive_hours(df: DataFrame) -> DataFrame:
