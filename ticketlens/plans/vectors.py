@@ -37,11 +37,19 @@ def usable(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- word vectors
 
 
+# Rows per Word2Vec training partition: one partition (the exact single-machine
+# result) up to this many rows, then one more per block, up to the cluster's cores.
+ROWS_PER_WORD2VEC_PARTITION = 1_000_000
+
+
 def word_vector_model(spark: SparkSession, source: str) -> Word2VecModel:
+    """The saved word-vector model, trained on the usable rows when missing."""
     path = _dir(spark, source, "models/word2vec")
     with build_lock(path):
         if not _saved(spark, path):
-            EM.train_word_vectors(usable(spark, source)).write().overwrite().save(path)
+            rows = usable(spark, source)
+            parts = max(1, min(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_WORD2VEC_PARTITION))
+            EM.train_word_vectors(rows, num_partitions=parts).write().overwrite().save(path)
         return Word2VecModel.load(path)
 
 
