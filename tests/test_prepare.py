@@ -109,3 +109,26 @@ def test_geojson_districts_read_into_vertices(spark):
     assert len(got["101"].coordinates[0]) == 2 and len(got["102"].coordinates) == 2
     verts = district_vertices(table).where("boro_cd = '102' AND part = 1").orderBy("vertex").collect()
     assert [(v.lon, v.lat) for v in verts] == [(20.0, 0.0), (21.0, 0.0), (21.0, 1.0), (20.0, 0.0)]
+
+
+def test_load_pages_from_csv_pages_keeps_strings(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ticketlens.sources.feeds import load_pages
+
+    folder = tempfile.mkdtemp(prefix="tl-pages-")
+    # two made-up extract pages with a header each
+    pages = [
+        "unique_key,status,incident_zip,borough\n10,Closed,00501,EASTMOOR\n9,Closed,02134,\n11,Open,00001,X\n",
+        "unique_key,status,incident_zip,borough\n100,Closed,00999,NORTHBANK\n9,Closed,02134,A\n",
+    ]
+    for i, text in enumerate(pages):
+        with open(os.path.join(folder, f"page_{i}.csv"), "w") as fh:
+            fh.write(text)
+    out = load_pages(
+        spark, folder, 3, where=F.col("status") == "Closed", select=["unique_key", "incident_zip", "borough"], fmt="csv"
+    ).collect()
+    assert [(r.unique_key, r.incident_zip, r.borough) for r in out] == [("9", "02134", None), ("9", "02134", "A"), ("10", "00501", "EASTMOOR")]
+    assert all(isinstance(r.unique_key, str) for r in out)

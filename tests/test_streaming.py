@@ -71,3 +71,17 @@ def test_stream_classify_matches_batch(spark):
     ST.stream_append(ST.stream_score_unlabeled(ST.stream_requests(spark, folder), model), f"{fresh}/o", f"{unlabeled}/c")
     for r in spark.read.parquet(f"{fresh}/o").collect():
         assert abs(sum(r.probability) - 1) < 1e-9 and r.prediction == r.probability.index(max(r.probability))
+
+
+def test_interval_trigger_appends_until_stopped(spark):
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    folder, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/checkpoint"
+    write_file(folder, "f_000.csv", FILE_A)
+    query = ST.stream_append(ST.stream_requests(spark, folder, 1), out, ckpt, trigger="interval", interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_file(folder, "f_001.csv", FILE_B)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == 4
