@@ -18,7 +18,6 @@ from ticketlens.operators import baselines as B
 from ticketlens.operators import classify as C
 from ticketlens.operators import evaluate as E
 from ticketlens.operators import features as FT
-from ticketlens.operators import prepare as P
 from ticketlens.operators import regress as RG
 from ticketlens.operators.profile import lower_median
 from ticketlens.operators.sampling import random_split as _random_split
