@@ -40,6 +40,9 @@ CASES = [
     ("duplicate_requests", profiling.duplicate_requests, Q.DUPLICATE_REQUESTS_SQL),
     ("label_drift", profiling.label_drift, Q.LABEL_DRIFT_SQL),
     ("resolution_by_area", profiling.resolution_by_area, Q.RESOLUTION_BY_AREA_SQL),
+    ("assign_districts", spatial.assign_districts, Q.ASSIGN_DISTRICTS_SQL),
+    ("district_volume", spatial.district_volume, Q.DISTRICT_VOLUME_SQL),
+    ("area_fingerprints", spatial.area_fingerprints, Q.AREA_FINGERPRINTS_SQL),
 ]
 
 

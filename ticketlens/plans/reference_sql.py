@@ -505,3 +505,92 @@ RESOLUTION_BY_AREA_SQL = REQUESTS_CTE + """
 SELECT area, label_canonical, count(*) AS requests, quantile_disc(h, 0.5) FILTER (WHERE h > 0) AS median_hours
 FROM rows GROUP BY 1, 2
 """
+
+
+def _placed_rows(points: str) -> str:
+    """CTEs placing the rows of relation ``points`` (columns rid, latitude,
+    longitude) in districts: even-odd crossings and on-edge tests per ring, in
+    exact decimals; a part contains a point strictly inside its outer ring and
+    outside (and off) its holes."""
+    return f"""
+, verts AS ({READ_DISTRICTS_SQL}),
+edges AS (
+  SELECT a.boro_cd, a.part, a.ring,
+         CAST(a.lon AS DECIMAL(18, 7)) AS x1, CAST(a.lat AS DECIMAL(18, 7)) AS y1,
+         CAST(b.lon AS DECIMAL(18, 7)) AS x2, CAST(b.lat AS DECIMAL(18, 7)) AS y2
+  FROM verts a JOIN verts b
+    ON a.boro_cd = b.boro_cd AND a.part = b.part AND a.ring = b.ring AND b.vertex = a.vertex + 1
+),
+pt AS (
+  SELECT rid, CAST(longitude AS DECIMAL(18, 7)) AS px, CAST(latitude AS DECIMAL(18, 7)) AS py
+  FROM {points} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+),
+ring_tests AS (
+  SELECT pt.rid, e.boro_cd, e.part, e.ring,
+         sum(CASE WHEN (e.y1 > pt.py) <> (e.y2 > pt.py)
+                   AND ((pt.px - e.x1) * (e.y2 - e.y1) - (e.x2 - e.x1) * (pt.py - e.y1)) * sign(e.y2 - e.y1) < 0
+                  THEN 1 ELSE 0 END) AS crossings,
+         max(CASE WHEN (e.x2 - e.x1) * (pt.py - e.y1) - (e.y2 - e.y1) * (pt.px - e.x1) = 0
+                   AND pt.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                   AND pt.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+                  THEN 1 ELSE 0 END) AS on_edge
+  FROM pt CROSS JOIN edges e
+  GROUP BY 1, 2, 3, 4
+),
+parts_in AS (
+  SELECT rid, boro_cd FROM ring_tests GROUP BY rid, boro_cd, part
+  HAVING bool_and(CASE WHEN ring = 0 THEN crossings % 2 = 1 AND on_edge = 0
+                       ELSE NOT (crossings % 2 = 1 OR on_edge = 1) END)
+),
+placed AS (SELECT DISTINCT rid, boro_cd FROM parts_in)
+"""
+
+
+ASSIGN_DISTRICTS_SQL = (
+    REQUESTS_CTE
+    + ", numbered AS (SELECT row_number() OVER () AS rid, unique_key, latitude, longitude FROM requests)"
+    + _placed_rows("numbered")
+    + """
+SELECT n.unique_key, n.latitude, n.longitude, p.boro_cd FROM numbered n LEFT JOIN placed p USING (rid)
+"""
+)
+
+DISTRICT_VOLUME_SQL = (
+    REQUESTS_CTE
+    + ", numbered AS (SELECT row_number() OVER () AS rid, unique_key, latitude, longitude FROM requests)"
+    + _placed_rows("numbered")
+    + """
+SELECT p.boro_cd, count(*) AS requests FROM numbered n LEFT JOIN placed p USING (rid) GROUP BY 1
+"""
+)
+
+AREA_FINGERPRINTS_SQL = (
+    REQUESTS_CTE
+    + """, numbered AS (
+  SELECT row_number() OVER () AS rid, latitude, longitude, tokens FROM corpus WHERE len(tokens) >= 1
+)"""
+    + _placed_rows("numbered")
+    + """
+, by_district AS (SELECT p.boro_cd AS grp, n.tokens FROM numbered n JOIN placed p USING (rid)),
+by_area AS (SELECT area AS grp, tokens FROM areas WHERE len(tokens) >= 1),
+lift_input AS (
+  SELECT 'area' AS level, grp, unnest(tokens) AS term FROM by_area
+  UNION ALL SELECT 'district', grp, unnest(tokens) FROM by_district
+),
+counts AS (SELECT level, grp, term, count(*) AS tf FROM lift_input GROUP BY 1, 2, 3),
+g AS (SELECT level, grp, sum(tf) AS c_g FROM counts GROUP BY 1, 2),
+t AS (SELECT level, term, sum(tf) AS c_t FROM counts GROUP BY 1, 2),
+total AS (SELECT level, sum(tf) AS c FROM counts GROUP BY 1),
+scored AS (
+  SELECT counts.level, counts.grp, counts.term, counts.tf, (counts.tf / g.c_g) / (t.c_t / total.c) AS lift
+  FROM counts JOIN g USING (level, grp) JOIN t USING (level, term) JOIN total USING (level)
+  WHERE counts.tf >= CASE WHEN counts.level = 'area' THEN 100 ELSE 50 END
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY level, grp ORDER BY round(lift, 6) DESC, tf DESC, term) AS rk
+  FROM scored
+)
+SELECT level, grp, CAST(rk AS INTEGER) AS rnk, term, CAST(tf AS BIGINT) AS tf, lift FROM ranked
+WHERE rk <= CASE WHEN level = 'area' THEN 15 ELSE 10 END
+"""
+)
