@@ -85,3 +85,21 @@ def test_interval_trigger_appends_until_stopped(spark):
     finally:
         query.stop()
     assert spark.read.parquet(out).count() == 4
+
+
+def test_flat_folder_takes_file_names(spark):
+    import os
+
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    folder, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/checkpoint"
+    os.makedirs(folder)
+    for name, rows in (("f_000.csv", FILE_A), ("f_001.csv", FILE_B)):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            w = csv.writer(fh, quoting=csv.QUOTE_ALL)
+            w.writerow(HEADER)
+            w.writerows(rows)
+    ST.stream_append(ST.stream_requests(spark, folder, 1, layout="flat"), out, ckpt)
+    got = sorted((r.source_file, r.line_no, r.unique_key) for r in spark.read.parquet(out).collect())
+    assert got == [("f_000.csv", 1, "9001"), ("f_000.csv", 2, "9002"), ("f_001.csv", 1, "9003"), ("f_001.csv", 2, "9001")]
+    batch = sorted((r.source_file, r.line_no, r.unique_key) for r in ST.read_requests(spark, folder, layout="flat").collect())
+    assert batch == got

@@ -1,7 +1,8 @@
 """Structured Streaming over a watched folder of request CSV files.
 
-Files land in the folder one per arrival, each under ``source_file=<name>/``
-(a partition folder naming the file), with a header and a ``line_no`` column.
+Files land in the folder one per arrival, either directly (the file name is
+the ``source_file``) or each under ``source_file=<name>/``, with a header and
+a ``line_no`` column.
 The stream declares its schema (no inference), takes a fixed number of files
 per micro-batch, and applies the same column expressions as the batch jobs, so
 a stream's rows equal the batch result on the same files. Sinks append through
@@ -69,20 +70,36 @@ def parse_request_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def stream_requests(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """A streaming DataFrame of the request files in ``folder``, ``max_files`` per micro-batch."""
+FLAT_SCHEMA = T.StructType([f for f in FILE_SCHEMA.fields if f.name != "source_file"])
+
+
+def _with_file_name(raw: DataFrame, layout: str) -> DataFrame:
+    if layout == "flat":
+        return raw.select(*FLAT_SCHEMA.fieldNames(), F.col("_metadata.file_name").alias("source_file"))
+    return raw
+
+
+def stream_requests(spark: SparkSession, folder: str, max_files: int = 1, layout: str = "partitioned") -> DataFrame:
+    """A streaming DataFrame of the request files in ``folder``, ``max_files`` per micro-batch.
+
+    ``layout='partitioned'`` reads files under ``source_file=<name>/`` folders;
+    ``'flat'`` reads files placed directly in ``folder`` and takes
+    ``source_file`` from each file's name.
+    """
+    schema = FILE_SCHEMA if layout == "partitioned" else FLAT_SCHEMA
     raw = (
-        spark.readStream.schema(FILE_SCHEMA)
+        spark.readStream.schema(schema)
         .options(**CSV_OPTIONS)
         .option("maxFilesPerTrigger", max_files)
         .csv(folder)
     )
-    return parse_request_rows(raw)
+    return parse_request_rows(_with_file_name(raw, layout))
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+def read_requests(spark: SparkSession, folder: str, layout: str = "partitioned") -> DataFrame:
     """The same files read as a batch (for comparisons with the stream)."""
-    return parse_request_rows(spark.read.schema(FILE_SCHEMA).options(**CSV_OPTIONS).csv(folder))
+    schema = FILE_SCHEMA if layout == "partitioned" else FLAT_SCHEMA
+    return parse_request_rows(_with_file_name(spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder), layout))
 
 
 def _scored(model, df: DataFrame, stops: Sequence[str], lemmas: Mapping[str, str] | None) -> DataFrame:
