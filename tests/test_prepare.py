@@ -132,3 +132,33 @@ def test_load_pages_from_csv_pages_keeps_strings(spark):
     ).collect()
     assert [(r.unique_key, r.incident_zip, r.borough) for r in out] == [("9", "02134", None), ("9", "02134", "A"), ("10", "00501", "EASTMOOR")]
     assert all(isinstance(r.unique_key, str) for r in out)
+
+
+def test_suggest_lemmas_matches_plain_rules(spark):
+    import re as _re
+
+    from ticketlens.operators.prepare import suggest_lemmas
+
+    texts = [["leaks", "leak", "branches", "branch", "bodies", "body", "glass", "bus", "buses"],
+             ["rats", "cats", "boxes", "box", "leaks", "walls"]]
+    known = spark.createDataFrame([("walls", "wall")], "token string, lemma string")
+    df = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    got = {(r.token, r.lemma, r.occurrences) for r in suggest_lemmas(df, known=known).collect()}
+
+    vocab = {}
+    for t in texts:
+        for w in t:
+            vocab[w] = vocab.get(w, 0) + 1
+
+    def stem(w):
+        if _re.fullmatch("[a-z]{2,}ies", w):
+            return w[:-3] + "y"
+        if _re.fullmatch("[a-z]{2,}(s|x|z|ch|sh)es", w):
+            return w[:-2]
+        if _re.fullmatch("[a-z]{2,}[^s]s", w):
+            return w[:-1]
+        return None
+
+    want = {(w, stem(w), n) for w, n in vocab.items() if stem(w) in vocab and w != "walls"}
+    assert got == want
+    assert ("leaks", "leak", 2) in got and ("glass", None, 1) not in got

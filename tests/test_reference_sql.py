@@ -43,6 +43,7 @@ CASES = [
     ("assign_districts", spatial.assign_districts, Q.ASSIGN_DISTRICTS_SQL),
     ("district_volume", spatial.district_volume, Q.DISTRICT_VOLUME_SQL),
     ("area_fingerprints", spatial.area_fingerprints, Q.AREA_FINGERPRINTS_SQL),
+    ("lemma_suggestions", profiling.lemma_suggestions, Q.LEMMA_SUGGESTIONS_SQL),
 ]
 
 

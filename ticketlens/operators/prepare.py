@@ -233,3 +233,30 @@ def area_name(col: Column) -> Column:
 def normalize_area(df: DataFrame, col: str = "borough", allowed: Sequence[str] = AREAS, out_col: str = "area") -> DataFrame:
     """Adds the title-cased area and keeps only the valid area names."""
     return df.withColumn(out_col, area_name(F.col(col))).where(F.col(out_col).isin(list(allowed)))
+
+
+def suggest_lemmas(tokens: DataFrame, tokens_col: str = "tokens", known: DataFrame | None = None) -> DataFrame:
+    """Plural-to-singular (token, lemma) pairs proposed from the data's own vocabulary.
+
+    A token ending in ``ies`` proposes ``y``; one ending in ``ses``, ``xes``,
+    ``zes``, ``ches`` or ``shes`` proposes the word without ``es``; any other
+    token ending in ``s`` (not ``ss``) proposes the word without ``s``. A
+    proposal is kept only if the stem itself occurs in the vocabulary, and
+    tokens already listed in ``known`` (token, lemma) are left out. Each pair
+    comes with the token's occurrences.
+    """
+    vocab = tokens.select(F.explode(tokens_col).alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    t = F.col("token")
+    stem = (
+        F.when(t.rlike("^[a-z]{2,}ies$"), F.regexp_replace(t, "ies$", "y"))
+        .when(t.rlike("^[a-z]{2,}(s|x|z|ch|sh)es$"), F.regexp_replace(t, "es$", ""))
+        .when(t.rlike("^[a-z]{2,}[^s]s$"), F.regexp_replace(t, "s$", ""))
+    )
+    proposals = vocab.withColumn("lemma", stem).where(F.col("lemma").isNotNull())
+    stems = vocab.select(F.col("token").alias("lemma"))
+    kept = proposals.join(stems, "lemma", "left_semi")
+    if known is not None:
+        kept = kept.join(known.select("token"), "token", "left_anti")
+    return kept.select("token", "lemma", "occurrences")

@@ -179,3 +179,14 @@ def resolution_by_area(spark: SparkSession, source: str) -> DataFrame:
     """Requests and median hours to close per area and label."""
     rows = P.normalize_area(TB.corpus(spark, source)).where(F.col("label_canonical").isNotNull())
     return QA.resolution_by_group(rows, ["area", "label_canonical"])
+
+
+def lemma_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """Plural forms in the request texts whose singular also occurs, not yet in lemma_pairs.
+
+    Tokens are taken before lemmatization (stopwords and short pieces removed),
+    so the suggestions can extend the lemma table.
+    """
+    _, stops, _ = TB.lookups(spark, source)
+    raw = P.tokenize(TB.requests(spark, source).select("problem_detail"), stops, None)
+    return P.suggest_lemmas(raw, known=TB.read_table(spark, source, "lemma_pairs"))

@@ -594,3 +594,21 @@ SELECT level, grp, CAST(rk AS INTEGER) AS rnk, term, CAST(tf AS BIGINT) AS tf, l
 WHERE rk <= CASE WHEN level = 'area' THEN 15 ELSE 10 END
 """
 )
+
+LEMMA_SUGGESTIONS_SQL = REQUESTS_CTE + r"""
+, raw AS (
+  SELECT list_filter(regexp_split_to_array(lower(coalesce(r.problem_detail, '')), '[^a-z]+'),
+                     lambda t: length(t) >= 3 AND NOT list_contains(sl.terms, t)) AS tokens
+  FROM requests r CROSS JOIN stop_list sl
+),
+vocab AS (SELECT token, count(*) AS occurrences FROM (SELECT unnest(tokens) AS token FROM raw) GROUP BY 1),
+proposals AS (
+  SELECT token, occurrences,
+         CASE WHEN regexp_full_match(token, '[a-z]{2,}ies') THEN regexp_replace(token, 'ies$', 'y')
+              WHEN regexp_full_match(token, '[a-z]{2,}(s|x|z|ch|sh)es') THEN regexp_replace(token, 'es$', '')
+              WHEN regexp_full_match(token, '[a-z]{2,}[^s]s') THEN regexp_replace(token, 's$', '') END AS lemma
+  FROM vocab
+)
+SELECT token, lemma, occurrences FROM proposals
+WHERE lemma IN (SELECT token FROM vocab) AND token NOT IN (SELECT token FROM lemma_pairs)
+"""
