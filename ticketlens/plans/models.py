@@ -69,9 +69,12 @@ def classifier_training_run(spark: SparkSession, source: str) -> DataFrame:
     scored = C.score(model, test).select("unique_key", "label_canonical", "predicted_category", "confidence")
     scored = stored(spark, scored, fresh_dir(spark, "classifier-test-scores"))
     reports = reports_dir(spark, source)
-    write_json(E.per_class_metrics(scored, "label_canonical", "predicted_category"), f"{reports}/classifier_per_class")
     pool = TB.classifier_rows(spark, source)
-    write_json(_classifier_comparison(scored, pool, train, test), f"{reports}/classifier_comparison")
+    outputs = [
+        (E.per_class_metrics(scored, "label_canonical", "predicted_category"), f"{reports}/classifier_per_class"),
+        (_classifier_comparison(scored, pool, train, test), f"{reports}/classifier_comparison"),
+    ]
+    in_parallel(lambda o: write_json(*o), outputs)
     return scored
 
 
@@ -241,8 +244,8 @@ def publish_model_tables(spark: SparkSession, source: str) -> DataFrame:
         RG.regressor_tables(spark, regressor_model(spark, source, "v1"), "regressor_v1", medians),
         RG.regressor_tables(spark, regressor_model(spark, source, "v2"), "regressor_v2", medians),
     ]
-    for name, part in zip(("classifier", "regressor_v1", "regressor_v2"), parts):
-        write_table(part, f"{models}/{name}_tables")
+    names = ("classifier", "regressor_v1", "regressor_v2")
+    in_parallel(lambda item: write_table(item[1], f"{models}/{item[0]}_tables"), list(zip(names, parts)))
     tables = [read_stored(spark, f"{models}/{n}_tables") for n in ("classifier", "regressor_v1", "regressor_v2")]
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
