@@ -2,15 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from ticketlens.llm import near_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketlens.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules
+
+# Score from which a document counts as good.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(key: Column, folds: int = 5) -> Column:
+    """A stable fold number of a row, from its id."""
+    return F.pmod(F.crc32(F.coalesce(key.cast("string"), F.lit(""))), F.lit(folds))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% or more of their word shingles."""
     return near_dedup.near_duplicates(spark, _table(spark, folder, "documents"), percent=85)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that differ in white space only."""
+    return exact_dedup.exact_duplicates(spark, _table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes."""
+    return mixing.mix_sources(spark, _table(spark, folder, "documents"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and decoded text."""
+    return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file(), with_ids=False)
+
+
+def document_quality_rules(spark: SparkSession, folder: str, docs: DataFrame) -> quality_rules.RuleEnsemble:
+    """Rules learnt from the labelled documents outside the held-out fold."""
+    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id")) != 0).select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
+    return quality_rules.fit_rules(spark, labelled, "text", "quality", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, with its fold and the decision."""
+    docs = _table(spark, folder, "documents")
+    scored = quality_rules.score_quality(docs, document_quality_rules(spark, folder, docs))
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
