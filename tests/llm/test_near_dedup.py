@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -45,6 +46,18 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in brute_components(texts, 85).items()}
 
 
+def test_large_bucket_of_unlike_edits(spark):
+    rng = random.Random(3)
+    base, texts = [f"t{i}" for i in range(120)], []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(i % 7):
+            copy[rng.randrange(len(copy))] = f"e{rng.randrange(60)}"
+        texts.append(" ".join(copy))
+    found = near_duplicates(spark, documents(spark, texts), percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in brute_components(texts, 85).items()}
+
+
 def test_empty_table_repeated_ids_and_clashing_columns(spark):
     assert near_duplicates(spark, documents(spark, [])).count() == 0
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (None, "a b c d e f", None), (2, "A b c d e f", "k")]

@@ -6,9 +6,10 @@ shingle, so half the permutations fill a signature. Bands of the signature are
 bucket keys; documents that share a bucket are candidates, and a link needs the
 exact resemblance of the two full sets.
 
-Buckets are never expanded into all pairs: equal sets are one candidate, each
-bucket first links its members to one leader, and only buckets that still span
-several components compare the members that are in different ones.
+Buckets are never expanded into all pairs. Equal sets are one candidate, and each
+bucket first links its members to one leader. Buckets that then still span several
+components compare members of different ones: directly in a small bucket, and in a
+large one only where the rarest shingles of two sets leave a link possible.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import connected_components
@@ -29,6 +31,8 @@ SHINGLE_WORDS = 5
 # 20 bands of 6 of the 120 values: a pair at resemblance 0.85 meets with 99.99%.
 BANDS = 20
 BAND_VALUES = 6
+# Members of a bucket that are compared directly.
+SMALL_BUCKET = 32
 # Shingles permuted at a time, so that work arrays stay in the CPU's cache.
 _BLOCK = 1 << 16
 
@@ -129,6 +133,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rare_shingles(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set that can be the first it shares with a similar one.
+
+    In any common order, sets with the wanted overlap meet within these; ordering
+    by how many sets hold a shingle makes chance meetings few.
+    """
+    each = sets.join(parts, "id").select("id", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    rare = W.partitionBy("id").orderBy(F.coalesce("held", F.lit(1)), "shingle")
+    placed = each.join(held, "shingle", "left").withColumn("place", F.row_number().over(rare))
+    return placed.where(F.expr(f"place <= n - ceil({percent} * n / 100) + 1")).where("held > 1").drop("held")
+
+
+def _possible_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different components whose first shared shingle allows a link."""
+    other = rare.select("shingle", F.col("id").alias("b"), F.col("part").alias("other"), F.col("n").alias("m"), F.col("place").alias("spot"))
+    overlap = f"ceil({percent} * (n + m) / {100 + percent})"
+    possible = f"a < b and part <> other and 1 + least(n - place, m - spot) >= {overlap} and least(n, m) >= {overlap}"
+    return rare.withColumnRenamed("id", "a").join(other, "shingle").where(possible).select("a", "b")
+
+
 def near_duplicates(
     spark: SparkSession,
     docs: DataFrame,
@@ -173,7 +198,7 @@ def near_duplicates(
     candidates = shared.select("id").distinct()
     sets = stored(
         spark,
-        source.join(candidates, "id", "left_semi").mapInArrow(_set_writer(width), "id long, shingles array<long>")
+        source.join(candidates.hint("merge"), "id", "left_semi").mapInArrow(_set_writer(width), "id long, shingles array<long>")
         .dropDuplicates(["id"]),
         f"{path}/sets",
     )
@@ -183,11 +208,13 @@ def near_duplicates(
     placed = shared.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("part")
     )
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_buckets = placed.join(split.select("key"), "key")
-    other = open_buckets.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("part").alias("other"))
-    rest = open_buckets.withColumnRenamed("id", "a").join(other, "key").where("a < b and part <> other").where(similar_size)
-    rest = rest.select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+    spans = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"))
+    split = stored(spark, placed.join(spans.where("low <> high").select("key", "members"), "key"), f"{path}/split")
+    small, large = split.where(f"members <= {SMALL_BUCKET}"), split.where(f"members > {SMALL_BUCKET}")
+    other = small.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("part").alias("other"))
+    direct = small.withColumnRenamed("id", "a").join(other, "key").where("a < b and part <> other").where(similar_size)
+    rare = stored(spark, _rare_shingles(sets, large.select("id", "part").distinct(), percent), f"{path}/rare")
+    rest = direct.select("a", "b").union(_possible_pairs(rare, percent)).distinct().join(first, ["a", "b"], "left_anti")
     again = _confirmed(rest, sets, percent)
     repeats = known.groupBy("content", "n").agg(F.min("id").alias("a"))
     copies = known.join(repeats, ["content", "n"]).where("a <> id").select("a", F.col("id").alias("b"))
