@@ -7,11 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules
+from ticketlens.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, url_filter, warc
 
 # Score from which a document counts as good.
 GOOD_SCORE = 0.3
 
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -61,3 +69,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    return passage_dedup.remove_repeated_passages(spark, _table(spark, folder, "documents"), with_kept=False)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the character models."""
+    return url_filter.filter_urls(spark, _table(spark, folder, "pages"), URL_RULES)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    model = ngram_lm.train_bigrams(spark, docs.where(fold(F.col("doc_id")) != 1))
+    scored = ngram_lm.score_texts(docs, model)
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its version with a replaced second half."""
+    return fingerprints.fingerprint_edits(spark, _table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record says, after writing the archives and reading them back."""
+    archives = warc.write_archives(spark, _table(spark, folder, "pages"))
+    return warc.read_archives(*archives, with_payload=False).drop("url")

@@ -130,3 +130,15 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
         out = (out ^ word) * _U64(0xD6E8FEB86659FD93)
         out ^= out >> _U64(32)
     return mix64(out), out_bounds
+
+
+def by_bytes(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose texts take about ``limit`` bytes."""
+    for batch in batches:
+        _, bounds = utf8_column(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1)
+            stop = min(stop, batch.num_rows)
+            yield batch.slice(row, stop - row)
+            row = stop
