@@ -78,7 +78,8 @@ def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[
         real = inside[first]
         first, last = first[real], last[real]
         content = mix64((sums[last + length] - sums[first]) * down[first]) + (last - first).astype(_U64)
-        yield Runs(first, last, anchors[first], content, passages, at)
+        # Anchors are small hashes; mixed again they spread over all shards.
+        yield Runs(first, last, mix64(anchors[first]), content, passages, at)
 
 
 def _anchor_rows(length: int):
