@@ -27,7 +27,7 @@ def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     dropped = decided.where(~F.col("any_kept")).select("decided_id")
     repeated = decided.where("any_kept and rows > 1 and decided_id is not null").select("decided_id")
     same = F.col("doc_id") == F.col("decided_id")
-    kept = docs.join(dropped, same, "left_anti")
+    kept = docs.join(dropped.hint("merge"), same, "left_anti")
     once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, same, "left_anti").unionByName(once)
 

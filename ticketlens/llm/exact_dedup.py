@@ -131,7 +131,7 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
         f"{path}/suspects",
     )
     wanted = suspects.select("digest").distinct()
-    texts = bare.select("bare", F.unhex(F.sha2("bare", 256)).alias("digest")).join(wanted, "digest", "left_semi")
+    texts = bare.select("bare", F.unhex(F.sha2("bare", 256)).alias("digest")).join(wanted.hint("merge"), "digest", "left_semi")
     equal = texts.groupBy("bare", "digest").agg(F.count("*").alias("group_size")).drop("bare")
     first = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").isNull().alias("unnamed"), "id", "row"))
     best = prints.join(suspects.select("row"), "row", "left_semi").groupBy("digest").agg(first.alias("best"))
