@@ -28,36 +28,42 @@ PENALTY = 0.002
 _STATS = ("chars", "words", "word_length", "symbols", "capitals", "digits", "distinct_words", "distinct_lines", "sentence_marks")
 
 
-def text_statistics(text: Column) -> Column:
+def _once(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Selects the columns behind a generator, so that later uses do not compute them again."""
+    return docs.select(F.inline(F.array(F.struct(*columns))))
+
+
+def _statistics(text: Column, words: Column, lines: Column) -> Column:
     """A struct of shape statistics of the whole text; shares are per character or word."""
-    text = F.coalesce(text, F.lit(""))
-    chars = F.length(text)
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.split(text, "\n")
+    chars, n = F.length(text), F.size(words)
 
     def share(part: Column, whole: Column) -> Column:
-        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    def without(pattern: str) -> Column:
+    def of(pattern: str) -> Column:
         return chars - F.length(F.regexp_replace(text, pattern, ""))
 
     return F.struct(
         chars.cast("double").alias("chars"),
-        F.size(words).cast("double").alias("words"),
-        share(chars, F.size(words)).alias("word_length"),
-        share(without(r"[#$%&*+/<=>@\\^_|~{}\[\]]+"), chars).alias("symbols"),
-        share(without(r"\p{Lu}+"), chars).alias("capitals"),
-        share(without(r"[0-9]+"), chars).alias("digits"),
-        share(F.size(F.array_distinct(words)), F.size(words)).alias("distinct_words"),
+        n.cast("double").alias("words"),
+        share(chars, n).alias("word_length"),
+        share(of(r"[#$%&*+/<=>@\\^_|~{}\[\]]+"), chars).alias("symbols"),
+        share(of(r"\p{Lu}+"), chars).alias("capitals"),
+        share(of(r"[0-9]+"), chars).alias("digits"),
+        share(F.size(F.array_distinct(words)), n).alias("distinct_words"),
         share(F.size(F.array_distinct(lines)), F.size(lines)).alias("distinct_lines"),
-        share(without(r"[!?.]+"), F.size(words)).alias("sentence_marks"),
+        share(of(r"[!?.]+"), n).alias("sentence_marks"),
     )
 
 
 def with_statistics(docs: DataFrame, text_col: str, *keep: str) -> DataFrame:
-    """The kept columns and the statistics, computed once per row however often rules use them."""
-    row = F.struct(*[F.col(c) for c in keep], text_statistics(F.col(text_col)).alias("stats"))
-    return docs.select(F.inline(F.array(row)))
+    """The kept columns and their text's statistics as ``stats``; null texts count as empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    kept = F.struct(*[F.col(c) for c in keep]).alias("kept")
+    parts = _once(docs, kept, text.alias("text"), F.split(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")), " +").alias("words"), F.split(text, "\n").alias("lines"))
+    words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("words")).otherwise(F.array().cast("array<string>"))
+    parts = _once(parts, F.col("kept"), F.col("text"), words.alias("words"), F.col("lines"))
+    return _once(parts, F.col("kept"), _statistics(F.col("text"), F.col("words"), F.col("lines")).alias("stats")).select("kept.*", "stats")
 
 
 @dataclass
