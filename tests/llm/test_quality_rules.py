@@ -17,8 +17,8 @@ def test_held_out_documents_are_ranked_and_decided(spark, data_root):
 
 def test_missing_labels_and_odd_texts(spark):
     docs = documents(spark, varied_texts(2))
-    none = fit_rules(spark, docs.selectExpr("doc_id", "text", "cast(null as int) as label"), "text", "label", "doc_id")
+    none = fit_rules(spark, docs.selectExpr("text", "cast(null as int) as label"))
     scores = [r.score for r in score_quality(docs, none).collect()]
     assert len(scores) == docs.count() and scores == pytest.approx([0.5] * len(scores))
-    same = fit_rules(spark, docs.selectExpr("doc_id", "text", "1 as label"), "text", "label", "doc_id")
+    same = fit_rules(spark, docs.selectExpr("text", "1 as label"))
     assert all(0.9 < r.score < 1 for r in score_quality(docs, same).collect())

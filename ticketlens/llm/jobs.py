@@ -57,9 +57,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str, docs: DataFrame) -> quality_rules.RuleEnsemble:
     """Rules learnt from the labelled documents outside the held-out fold."""
-    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id")) != 0).select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
-    return quality_rules.fit_rules(spark, labelled, "text", "quality", "doc_id")
+    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id")) != 0)
+    return quality_rules.fit_rules(spark, quality_rules.labelled_sample(docs, labels, "quality"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticketlens.sources.store import stored
 from ticketlens.workspace import fresh_dir
 
-# Labelled documents used for fitting, at most; a hash of the id picks them.
+# Labels used for fitting, at most; a hash of the id picks them.
 MAX_TRAINING_ROWS = 20_000
 TREES = 24
 TREE_DEPTH = 3
@@ -100,15 +100,25 @@ def _paths(node, path: tuple = ()) -> list[tuple]:
     return found
 
 
-def fit_rules(spark: SparkSession, labelled: DataFrame, text_col: str, label_col: str, order_col: str) -> RuleEnsemble:
-    """Learns the ensemble from rows with a 0/1 label.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(text, label) of the documents behind at most MAX_TRAINING_ROWS labels.
 
-    At most MAX_TRAINING_ROWS rows are used, those with the smallest hash of
-    ``order_col``. Without two different labels the score is the constant share
-    of good rows (one half without any).
+    The bound holds before the join, so the labels can be broadcast and no text is
+    shuffled. Of several labels of one document the lowest counts.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"), F.xxhash64(order_col).alias("draw"))
-    sample = rows.where("label in (0, 1)").orderBy("draw", "label").limit(MAX_TRAINING_ROWS)
+    named = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("labelled_id")).agg(F.min(label_col).alias("label"))
+    picked = named.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(MAX_TRAINING_ROWS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(picked), F.col("id") == F.col("labelled_id")).select("text", "label")
+
+
+def fit_rules(spark: SparkSession, labelled: DataFrame) -> RuleEnsemble:
+    """Learns the ensemble from rows of text and a 0/1 label.
+
+    Without two different labels the score is the constant share of good rows (one
+    half without any).
+    """
+    sample = labelled.select("text", F.col("label").cast("double").alias("label")).where("label in (0, 1)")
     train = stored(spark, with_statistics(sample, "text", "label"), f"{fresh_dir(spark, 'quality')}/train")
     good, rows_used = train.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     if good in (0, rows_used):
