@@ -61,3 +61,14 @@ def test_exact_stratified_sample_counts(spark):
     f = 101 / 1000
     assert counts == {"A": round(f * 700), "B": round(f * 250), "C": round(f * 50)}
     assert out.select("unique_key").distinct().count() == out.count()
+
+
+def test_copies_of_a_row_are_drawn_independently(spark):
+    df = spark.range(20000).selectExpr("cast(id % 50 as string) as unique_key", "'a' as label_canonical")
+    left, right = S.random_split(df, (0.5, 0.5), seed=3)
+    assert left.count() + right.count() == 20000
+    assert left.distinct().count() == right.distinct().count() == 50
+    sample = S.capped_sample(df, 5000, seed=3)
+    assert sample.count() == 5000
+    shares = [r["count"] for r in sample.groupBy("unique_key").count().collect()]
+    assert len(shares) == 50 and 50 < min(shares) and max(shares) < 150

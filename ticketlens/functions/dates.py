@@ -18,8 +18,9 @@ def parse_timestamp(col: Column, formats: tuple[str, ...] = REQUEST_FORMATS) ->
 
 
 def parse_double(col: Column) -> Column:
-    """Decimal value of a string, else null."""
-    return col.try_cast("double")
+    """Decimal value of a string, else null (also for NaN, Infinity and typed literals)."""
+    decimal = F.trim(col).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(decimal, col.try_cast("double"))
 
 
 def whole_second_hours(start: Column, end: Column) -> Column:

@@ -1,9 +1,8 @@
 """Samples and splits.
 
-Every draw is a hash of the row's content and a seed (see
-``ticketlens.functions.sampling``), so a split is the same on every run and
-when a lost task is recomputed, and needs no shuffle. Identical repeated rows
-draw the same number, so exact copies always land on the same side of a split.
+Every draw is a hash of the row's content, its number among equal rows and a seed
+(see ``ticketlens.functions.sampling``), so a split is the same on every run and
+when a lost task is recomputed, and exact copies of a row are drawn independently.
 """
 
 from __future__ import annotations
@@ -17,8 +16,12 @@ from ticketlens.functions.sampling import uniform
 
 
 def _draw(df: DataFrame, seed: int | str) -> DataFrame:
+    """Adds a draw ``_u`` to every row. Equal rows are counted, then numbered, so
+    that a row repeated many times is never gathered in one task."""
     cols = [F.col(c) for c in df.columns]
-    return df.withColumn("_u", uniform(seed, *cols))
+    counted = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    each = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return each.withColumn("_u", uniform(seed, *cols, F.col("_copy"))).drop("_copies", "_copy")
 
 
 def stratified_sample(df: DataFrame, target_size: int, label_col: str = "label_canonical", seed: int = 42) -> DataFrame:

@@ -49,7 +49,7 @@ def tokenize_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def document_term_lift(spark: SparkSession, source: str) -> DataFrame:
     """Words that set each language apart (floor 5, top 15 per language)."""
-    return term_lift(tokenize_documents(spark, source), "lang", min_count=5, n=15)
+    return term_lift(tokenize_documents(spark, source), "lang", min_count=5, n=15, rank_name="rk")
 
 
 def usable_rows(spark: SparkSession, source: str) -> DataFrame:

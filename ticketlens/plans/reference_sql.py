@@ -200,7 +200,7 @@ DOCUMENT_TERM_LIFT_SQL = (
     TOKENIZE_DOCUMENTS_SQL.replace("SELECT doc_id, lang, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM docs", "")
     + ", grouped AS (SELECT lang AS grp, tokens FROM docs)"
     + _LIFT_TAIL.format(floor=5)
-    + "SELECT grp, term, CAST(tf AS BIGINT) AS tf, lift, CAST(rk AS INTEGER) AS rnk FROM ranked WHERE rk <= 15\n"
+    + "SELECT grp, term, CAST(tf AS BIGINT) AS tf, lift, CAST(rk AS INTEGER) AS rk FROM ranked WHERE rk <= 15\n"
 )
 
 USABLE_ROWS_SQL = REQUESTS_CTE + """

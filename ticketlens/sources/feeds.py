@@ -56,5 +56,5 @@ def load_pages(
     cols = list(select) or df.columns
     df = df.select(*cols)
     order = [F.col(key).try_cast("decimal(38,0)").asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in cols]
+    order += [F.col(c).asc_nulls_first() for c in cols if c != key] + [F.col(key).asc_nulls_first()]
     return df.orderBy(*order).limit(target_rows)

@@ -43,6 +43,9 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/") + "/ticketlens"
     if _LOCAL_ROOT is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="ticketlens-")
         spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOT, "checkpoints"))
     return _LOCAL_ROOT
