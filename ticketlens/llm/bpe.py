@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words and token pairs remembered per task; both start anew beyond these sizes.
+# Words and token pairs remembered per worker; both start anew beyond these sizes.
 MAX_WORDS = 400_000
 MAX_PAIRS = 1_000_000
 # Longer words are not worth remembering.
@@ -152,13 +152,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     off, token_ids. Null texts are empty and have no tokens. Other columns are ignored.
     """
     session = docs.sparkSession
-    definition = session.sparkContext.broadcast(_read_definition(docs, tokenizer_path))
+    # Each Python worker keeps the codec it built in its copy of this dict, for later tasks.
+    shared = session.sparkContext.broadcast({"definition": _read_definition(docs, tokenizer_path)})
     types = {"id": None, "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()} | ({"token_ids": pa.list_(pa.int32())} if with_ids else {})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
+        kept = shared.value
         for batch in batches:
-            codec = codec or BytePairCodec(definition.value)
+            if "codec" not in kept:
+                kept["codec"] = BytePairCodec(kept["definition"])
+            codec = kept["codec"]
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for value in part.column(1):
