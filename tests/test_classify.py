@@ -5,7 +5,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from ticketlens.functions.murmur import bucket_of
 from ticketlens.operators import classify as C
 from ticketlens.operators import features as FT
 
@@ -27,12 +26,11 @@ def model(spark):
 
 
 def test_buckets_match_hashing_tf(spark):
-    terms = ["leak", "rat", "music", "ab", "abcd", "abcde", "café", "x", "", "naïve straße"]
-    df = spark.createDataFrame([([t],) for t in terms], "w array<string>")
-    tf = HashingTF(numFeatures=16384, inputCol="w", outputCol="v").transform(df).collect()
-    assert [int(r.v.indices[0]) for r in tf] == [bucket_of(t, 16384) for t in terms]
-    hashed = FT.hashed_term_counts(df.withColumn("unique_key", F.col("w")[0]), 16384, "w").collect()
-    assert {(r.unique_key, r.bucket) for r in hashed} == {(t, bucket_of(t, 16384)) for t in terms}
+    terms = ["leak", "rat", "music", "ab", "café", "x", "", "naïve straße"]
+    df = spark.createDataFrame([(t, [t, t, "other"]) for t in terms] + [("none", None)], "unique_key string, w array<string>")
+    tf = HashingTF(numFeatures=16384, inputCol="w", outputCol="v").transform(df.where("w is not null")).collect()
+    expected = {(r.unique_key, int(b), n) for r in tf for b, n in zip(r.v.indices, r.v.values)}
+    assert {tuple(r) for r in FT.hashed_term_counts(df, 16384, "w").collect()} == expected
 
 
 def test_every_row_is_scored(spark, model):

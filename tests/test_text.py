@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ticketlens.functions import text
 from ticketlens.functions.text import canonical_expr, strip_ws, tokens_expr
 
 STOPS = ["the", "and", "don", "near"]
@@ -51,3 +52,16 @@ def test_canonical_label(spark):
 def test_strip_keeps_inner_space(spark):
     df = spark.createDataFrame([(" \ta b\n ",)], "s string")
     assert df.select(strip_ws(F.col("s"))).first()[0] == "a b"
+
+
+def test_lookups_of_any_size_give_the_same_tokens(spark):
+    rows = spark.createDataFrame([("The leaks and pipes", " Water "), (None, None), ("", "Other")], "text string, label string")
+    stops, lemmas, labels = ["the", "and"], {"leaks": "leak", "pipes": "pipe"}, {"water": "Water Leak"}
+    more = {f"unused{i}": "x" for i in range(text.MAX_INLINE_ENTRIES)}
+
+    def cleaned(stops, lemmas, labels):
+        return rows.select(text.tokens_expr(F.col("text"), stops, lemmas), text.canonical_expr(F.col("label"), labels)).collect()
+
+    small = cleaned(stops, lemmas, labels)
+    assert small[0][0] == ["leak", "pipe"] and small[0][1] == "Water Leak"
+    assert [tuple(r) for r in cleaned(stops, lemmas | more, labels | more)] == [tuple(r) for r in small]

@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lookup tables up to this many entries become plan literals. Larger ones are sent to
+# Python tasks, where a lookup does not scan the whole table; the results are the same.
+MAX_INLINE_ENTRIES = 50_000
+
 # Unicode white space at either end (spaces, tabs, no-break and other spaces),
 # the same set Python's str.strip() removes from labels.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -35,10 +40,34 @@ def literal_map(pairs: Mapping[str, str]) -> Column:
     )
 
 
+def _looked_up(keys: Column, pairs: Mapping[str, str]) -> Column:
+    """The value of each key, null where there is none."""
+    if len(pairs) <= MAX_INLINE_ENTRIES:
+        return F.try_element_at(literal_map(pairs), keys)
+    table = dict(pairs)
+
+    @F.pandas_udf("string")
+    def find(values: pd.Series) -> pd.Series:
+        return values.map(table.get)
+
+    return find(keys)
+
+
+def _without_stops(words: Column, stops: Sequence[str], lemmas: Mapping[str, str]) -> Column:
+    """Drops stopwords and replaces lemmas of large lookup tables."""
+    stop_set, table = frozenset(stops), {k: v for k, v in lemmas.items() if v is not None}
+
+    @F.pandas_udf("array<string>")
+    def clean(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda row: [table.get(w, w) for w in row if w not in stop_set])
+
+    return clean(words)
+
+
 def canonical_expr(col: Column, mapping: Mapping[str, str]) -> Column:
     """Canonical label: look up the stripped, lower-cased label, else keep it stripped."""
     stripped = strip_ws(col)
-    return F.coalesce(F.try_element_at(literal_map(mapping), F.lower(stripped)), stripped)
+    return F.coalesce(_looked_up(F.lower(stripped), mapping), stripped)
 
 
 def tokens_expr(
@@ -55,6 +84,8 @@ def tokens_expr(
     """
     pieces = F.split(F.lower(F.coalesce(col, F.lit(""))), TOKEN_SPLIT)
     stop_list = sorted(set(stops))
+    if max(len(stop_list), len(lemmas or {})) > MAX_INLINE_ENTRIES:
+        return _without_stops(F.filter(pieces, lambda t: F.length(t) >= min_len), stop_list, lemmas or {})
     if stop_list:
         kept = F.filter(pieces, lambda t: (F.length(t) >= min_len) & ~t.isin(stop_list))
     else:

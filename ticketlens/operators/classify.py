@@ -18,11 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.partitioning import spread_for_training
-from ticketlens.functions.text import canonical_expr, literal_map, tokens_expr
-from ticketlens.functions.murmur import term_buckets
-from ticketlens.operators.features import bucket_counts, label_index
-
-MAX_LABELS = 10_000
+from ticketlens.functions.text import canonical_expr, tokens_expr
+from ticketlens.operators.features import label_index, with_bucket_counts
 
 
 def train_classifier(
@@ -39,14 +36,9 @@ def train_classifier(
     Labels are coded by falling frequency over the training rows; the fitted
     model ends with a stage turning the predicted code back into its label.
     """
-    codes = label_index(train, label_col).orderBy("label_index").limit(MAX_LABELS + 1).collect()
-    if len(codes) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    labels = [r[label_col] for r in codes]
-    code_map = literal_map({lab: str(i) for i, lab in enumerate(labels)})
-    rows = train.where(F.col(label_col).isNotNull()).withColumn(
-        "_label_idx", F.element_at(code_map, F.col(label_col)).cast("double")
-    )
+    codes = label_index(train, label_col)
+    labels = [r[label_col] for r in codes.orderBy("label_index").collect()]
+    rows = train.join(codes.select(label_col, F.col("label_index").cast("double").alias("_label_idx")), label_col)
     stages = [
         HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=min_doc_freq),
@@ -155,47 +147,35 @@ def score_from_tables(
 ) -> DataFrame:
     """Scores rows from weight tables alone: softmax of intercept + coef . (tf * idf).
 
-    Rows are numbered, their (bucket, tf) pairs joined to the IDF and
-    coefficient tables (broadcast: their size is bounded by labels x buckets),
-    gathered per row in one shuffle and folded into a softmax. A missing weight
-    counts as 0; ties go to the earlier label in the list.
+    Every distinct token list is scored once: its (bucket, tf) pairs meet one array of
+    label weights per bucket, and the scores are joined back to the rows. A missing
+    weight counts as 0; ties go to the earlier label in the list.
     """
     w = weights.where(F.col("model") == model)
-    label_rows = w.where(F.col("kind") == "label").select("label", F.col("feature").cast("int").alias("idx"))
-    labels = [r["label"] for r in label_rows.orderBy("idx").collect()]
-    n_labels = len(labels)
-    inter = {r["label"]: r["weight"] for r in w.where(F.col("kind") == "intercept").collect()}
-    idf = w.where(F.col("kind") == "idf").select(F.col("feature").cast("int").alias("bucket"), F.col("weight").alias("idf"))
-    coef = (
-        w.where(F.col("kind") == "coef")
-        .join(F.broadcast(label_rows), "label")
-        .select(F.col("feature").cast("int").alias("bucket"), "idx", F.col("weight").alias("coef"))
-    )
-    rows = df.select(*keep_cols, tokens_col).withColumn("_rid", F.monotonically_increasing_id())
-    hashed = rows.select("_rid", *keep_cols, term_buckets(F.col(tokens_col), num_features).alias("_buckets"))
-    pairs = hashed.select("_rid", *keep_cols, F.explode_outer(bucket_counts("_buckets")).alias("_b")).select(
-        "_rid", *keep_cols, F.col("_b.bucket").alias("bucket"), F.col("_b.tf").alias("tf")
-    )
-    x = pairs.join(F.broadcast(idf), "bucket", "left").withColumn("x", F.col("tf") * F.coalesce("idf", F.lit(0.0)))
-    terms = x.join(F.broadcast(coef), "bucket", "left").select(
-        "_rid", *keep_cols, F.struct("idx", (F.col("x") * F.col("coef")).alias("v")).alias("_c")
-    )
-    # one shuffle: every row's (label, contribution) pairs are gathered, then summed per label in the row
-    per_row = terms.groupBy("_rid", *keep_cols).agg(F.collect_list("_c").alias("_cs"))
-    intercepts = F.array(*[F.lit(float(inter.get(lab, 0.0))) for lab in labels])
-    scores = F.transform(
-        F.sequence(F.lit(0), F.lit(n_labels - 1)),
-        lambda i: F.element_at(intercepts, i + 1)
-        + F.aggregate(F.filter("_cs", lambda c: c["idx"] == i), F.lit(0.0), lambda a, c: a + c["v"]),
+    codes = w.where("kind = 'label'").select("label", F.col("feature").cast("int").alias("idx"))
+    labels = [r["label"] for r in codes.orderBy("idx").collect()]
+    inter = {r["label"]: r["weight"] for r in w.where("kind = 'intercept'").collect()}
+    bucket = F.col("feature").cast("int").alias("bucket")
+    idf = w.where("kind = 'idf'").select(bucket, F.col("weight").alias("idf"))
+    coef = w.where("kind = 'coef'").join(codes, "label").groupBy(bucket).agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "weight"))).alias("by_label")
     )
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)), lambda i: F.coalesce(F.try_element_at("by_label", i), F.lit(0.0)) * F.col("idf"))
+    per_bucket = coef.join(idf, "bucket").select("bucket", dense.alias("w"))
+
+    words = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+    lists = with_bucket_counts(df.select(words.alias("_list")).distinct(), num_features, "_list")
+    terms = lists.select("_list", F.inline_outer("buckets")).join(per_bucket, "bucket", "left")
+    added = F.array_sort(F.collect_list(F.when(F.col("w").isNotNull(), F.struct("bucket", "tf", "w"))))
+    start = F.array(*[F.lit(float(inter.get(lab, 0.0))) for lab in labels])
+    scores = F.aggregate("_added", start, lambda total, t: F.zip_with(total, t["w"], lambda a, v: a + t["tf"] * v))
+    scored = terms.groupBy("_list").agg(added.alias("_added")).select("_list", scores.alias("_scores"))
     top = F.array_max("_scores")
-    expd = F.transform("_scores", lambda s: F.exp(s - top))
-    total = F.aggregate(expd, F.lit(0.0), lambda a, b: a + b)
-    out = per_row.withColumn("_scores", scores)
-    out = out.withColumn("_best", F.array_position("_scores", top)).withColumn("_conf", F.lit(1.0) / total)
-    label_arr = F.array(*[F.lit(x) for x in labels])
-    return out.select(
-        *keep_cols,
-        F.element_at(label_arr, F.col("_best").cast("int")).alias("predicted_category"),
-        F.col("_conf").alias("confidence"),
+    total = F.aggregate("_scores", F.lit(0.0), lambda a, s: a + F.exp(s - top))
+    names = F.array(*[F.lit(x) for x in labels])
+    scored = scored.select(
+        "_list",
+        F.element_at(names, F.array_position("_scores", top).cast("int")).alias("predicted_category"),
+        (1.0 / total).alias("confidence"),
     )
+    return df.select(*keep_cols, words.alias("_list")).join(scored, "_list").select(*keep_cols, "predicted_category", "confidence")

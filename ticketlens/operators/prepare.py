@@ -1,9 +1,8 @@
 """Harmonize feeds and prepare the request corpus.
 
-The lookup tables (label spellings, stopwords, lemmas) are small and fixed in
-size; each is checked against a bound before it is inlined into the plan as a
-literal, and a table over the bound is first cut down to the terms that occur
-in the data.
+The lookup tables (label spellings, stopwords, lemmas) are lists that people keep, so
+they do not grow with the requests. They are read whole, and the same entries apply to
+stored requests and to streams.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.dates import parse_double, parse_timestamp, whole_second_hours
-from ticketlens.functions.text import TOKEN_SPLIT, canonical_expr, strip_ws, tokens_expr
+from ticketlens.functions.text import canonical_expr, strip_ws, tokens_expr
 
 REQUEST_COLUMNS = (
     "unique_key",
@@ -75,9 +74,6 @@ CORPUS_COLUMNS = (
 # The five valid area names, in title case.
 AREAS = ("Northbank", "Eastmoor", "Harborside", "Westfield", "Southpoint")
 
-# Largest lookup table inlined into a plan as a literal.
-MAX_INLINE_ENTRIES = 50_000
-
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Typed 13-column request table from one all-string feed.
@@ -115,45 +111,24 @@ def with_year(df: DataFrame, time_col: str = "created_date") -> DataFrame:
     return df.withColumn("year", F.year(time_col).cast("int"))
 
 
-def _bounded_pairs(table: DataFrame, key: str, value: str, vocab: DataFrame | None = None) -> dict[str, str]:
-    """A small lookup table as a dict, after checking its size.
-
-    A table over the bound is first restricted to the keys in ``vocab`` (the
-    distinct terms of the data); if that is still too large, it is an error.
-    """
-    small = table.select(key, value).where(F.col(key).isNotNull())
-    if small.limit(MAX_INLINE_ENTRIES + 1).count() > MAX_INLINE_ENTRIES:
-        if vocab is None:
-            raise ValueError(f"lookup table over {MAX_INLINE_ENTRIES} entries")
-        small = small.join(vocab.select(F.col(vocab.columns[0]).alias(key)).distinct(), key, "left_semi")
-        if small.limit(MAX_INLINE_ENTRIES + 1).count() > MAX_INLINE_ENTRIES:
-            raise ValueError(f"lookup table over {MAX_INLINE_ENTRIES} entries after restricting to the data")
-    return {r[0]: r[1] for r in small.collect()}
-
-
-def text_vocabulary(df: DataFrame, text_col: str, out_col: str = "term") -> DataFrame:
-    """Distinct pieces of a text column as the tokenizer splits them (before filters)."""
-    pieces = df.select(F.explode(F.split(F.lower(F.col(text_col)), TOKEN_SPLIT)).alias(out_col))
-    return pieces.distinct()
+def _lookup(table: DataFrame, key: str, value: str) -> dict[str, str]:
+    """A lookup table as a dict, without null keys."""
+    return {r[0]: r[1] for r in table.select(key, value).where(F.col(key).isNotNull()).collect()}
 
 
-def label_mapping(
-    label_map: DataFrame, raw_col: str = "raw_label", canonical_col: str = "canonical_label", vocab: DataFrame | None = None
-) -> dict[str, str]:
-    """Lower-case spelling to canonical label, as a bounded dict."""
-    return _bounded_pairs(label_map, raw_col, canonical_col, vocab)
+def label_mapping(label_map: DataFrame, raw_col: str = "raw_label", canonical_col: str = "canonical_label") -> dict[str, str]:
+    """Lower-case spelling to canonical label."""
+    return _lookup(label_map, raw_col, canonical_col)
 
 
-def stopword_list(stop_terms: DataFrame, term_col: str = "term", vocab: DataFrame | None = None) -> list[str]:
-    """Stopwords of every list, as a bounded, sorted list."""
-    return sorted(_bounded_pairs(stop_terms.withColumn("_v", F.lit("")), term_col, "_v", vocab))
+def stopword_list(stop_terms: DataFrame, term_col: str = "term") -> list[str]:
+    """Stopwords of every list, sorted."""
+    return sorted(_lookup(stop_terms, term_col, term_col))
 
 
-def lemma_mapping(
-    lemma_pairs: DataFrame, token_col: str = "token", lemma_col: str = "lemma", vocab: DataFrame | None = None
-) -> dict[str, str]:
-    """Token to lemma, as a bounded dict."""
-    return _bounded_pairs(lemma_pairs, token_col, lemma_col, vocab)
+def lemma_mapping(lemma_pairs: DataFrame, token_col: str = "token", lemma_col: str = "lemma") -> dict[str, str]:
+    """Token to lemma."""
+    return _lookup(lemma_pairs, token_col, lemma_col)
 
 
 def canonical_label(

@@ -51,11 +51,11 @@ def classifier_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataF
     return _stratified_split(TB.classifier_rows(spark, source), test_fraction=0.2, seed=42)
 
 
-def classifier_model(spark: SparkSession, source: str) -> PipelineModel:
-    """The saved classifier, trained on the train split when missing."""
+def classifier_model(spark: SparkSession, source: str, refit: bool = False) -> PipelineModel:
+    """The saved classifier; trained on the train split when missing or to ``refit``."""
     path = f"{models_dir(spark, source)}/classifier"
     with build_lock(path):
-        if not _saved(spark, path):
+        if refit or not _saved(spark, path):
             train, _ = classifier_split(spark, source)
             model = C.train_classifier(train, num_features=CLASSIFIER_FEATURES, min_doc_freq=10, reg_param=0.01, max_iter=20)
             model.write().overwrite().save(path)
@@ -65,7 +65,7 @@ def classifier_model(spark: SparkSession, source: str) -> PipelineModel:
 def classifier_training_run(spark: SparkSession, source: str) -> DataFrame:
     """Split, fit and save the classifier, score the test rows and write its reports."""
     train, test = classifier_split(spark, source)
-    model = classifier_model(spark, source)
+    model = classifier_model(spark, source, refit=True)
     scored = C.score(model, test).select("unique_key", "label_canonical", "predicted_category", "confidence")
     scored = stored(spark, scored, fresh_dir(spark, "classifier-test-scores"))
     reports = reports_dir(spark, source)
@@ -184,11 +184,11 @@ def regressor_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
     return train, test
 
 
-def regressor_model(spark: SparkSession, source: str, version: str) -> PipelineModel:
-    """Saved regressor v1 (no category) or v2 (with the one-hot category)."""
+def regressor_model(spark: SparkSession, source: str, version: str, refit: bool = False) -> PipelineModel:
+    """Regressor v1 (no category) or v2 (with the one-hot category); fitted when missing or to ``refit``."""
     path = f"{models_dir(spark, source)}/regressor_{version}"
     with build_lock(path):
-        if not _saved(spark, path):
+        if refit or not _saved(spark, path):
             train, _ = regressor_split(spark, source)
             model = RG.train_regressor(train, with_label=(version == "v2"), num_features=REGRESSOR_FEATURES)
             model.write().overwrite().save(path)
@@ -197,15 +197,20 @@ def regressor_model(spark: SparkSession, source: str, version: str) -> PipelineM
 
 def regressor_training_run(spark: SparkSession, source: str) -> DataFrame:
     """Fit both regressors, score the test rows next to the median baseline, write the metrics."""
+    out = _regressor_scores(spark, source, refit=True)
+    write_json(B.compare_regressors(out), f"{reports_dir(spark, source)}/regressor_comparison")
+    return out
+
+
+def _regressor_scores(spark: SparkSession, source: str, refit: bool = False) -> DataFrame:
+    """Test rows with both regressors' predictions and the median baseline."""
     train, test = regressor_split(spark, source)
-    v1, v2 = in_parallel(lambda v: regressor_model(spark, source, v), ["v1", "v2"])
+    v1, v2 = in_parallel(lambda v: regressor_model(spark, source, v, refit), ["v1", "v2"])
     scored = RG.predict_hours(v1, test, "pred_v1")
     scored = RG.predict_hours(v2, scored, "pred_v2")
     scored = B.median_predictions(train, scored, out_col="baseline")
     out = scored.select("unique_key", "label_canonical", "resolution_hours", "pred_v1", "pred_v2", "baseline")
-    out = stored(spark, out, fresh_dir(spark, "regressor-test-scores"))
-    write_json(B.compare_regressors(out), f"{reports_dir(spark, source)}/regressor_comparison")
-    return out
+    return stored(spark, out, fresh_dir(spark, "regressor-test-scores"))
 
 
 def predict_hours(spark: SparkSession, source: str) -> DataFrame:
@@ -216,12 +221,12 @@ def predict_hours(spark: SparkSession, source: str) -> DataFrame:
 
 def compare_regressors(spark: SparkSession, source: str) -> DataFrame:
     """Both regressors against the median baseline and the 10% target."""
-    return B.compare_regressors(regressor_training_run(spark, source))
+    return B.compare_regressors(_regressor_scores(spark, source))
 
 
 def error_by_label(spark: SparkSession, source: str) -> DataFrame:
     """Regressor v2 and baseline error per label."""
-    return B.error_by_label(regressor_training_run(spark, source))
+    return B.error_by_label(_regressor_scores(spark, source))
 
 
 def assemble_features(spark: SparkSession, source: str) -> DataFrame:
@@ -306,13 +311,13 @@ def model_roundtrip(spark: SparkSession, source: str) -> DataFrame:
 
     checks = []
     _, ctest = classifier_split(spark, source)
-    checks.append(("classifier", classifier_model(spark, source), ctest, ["probability", "prediction"]))
+    checks.append(("classifier", classifier_model(spark, source), ctest))
     _, rtest = regressor_split(spark, source)
-    checks.append(("regressor_v1", regressor_model(spark, source, "v1"), rtest, ["prediction"]))
-    checks.append(("regressor_v2", regressor_model(spark, source, "v2"), rtest, ["prediction"]))
+    checks.append(("regressor_v1", regressor_model(spark, source, "v1"), rtest))
+    checks.append(("regressor_v2", regressor_model(spark, source, "v2"), rtest))
     checks += vectors.roundtrip_checks(spark, source)
     out = None
-    for name, model, rows, cols in checks:
-        part = roundtrip_rows(spark, name, model, rows, cols)
+    for name, model, rows in checks:
+        part = roundtrip_rows(spark, name, model, rows)
         out = part if out is None else out.unionByName(part)
     return out

@@ -53,24 +53,11 @@ def requests(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def feed_vocabulary(spark: SparkSession, source: str) -> DataFrame:
-    """Distinct lower-cased labels and text pieces of both feeds (evaluated only
-    when a lookup table is too large to inline and must be cut down to the data)."""
-    feeds = harmonized_feeds(spark, source)
-    labels = feeds.select(F.lower(P.strip_ws(F.col("problem"))).alias("term"))
-    return P.text_vocabulary(feeds, "problem_detail").union(labels).where(F.col("term").isNotNull()).distinct()
-
-
-def lookups(spark: SparkSession, source: str, vocab: DataFrame | None = None) -> tuple[dict, list, dict]:
-    """Label spellings, stopwords (both lists) and lemmas, size-checked.
-
-    ``vocab`` (default: the feeds' terms) is what an oversized table is cut
-    down to before it is inlined.
-    """
-    vocab = feed_vocabulary(spark, source) if vocab is None else vocab
-    mapping = P.label_mapping(read_table(spark, source, "label_map"), vocab=vocab)
-    stops = P.stopword_list(read_table(spark, source, "stop_terms"), vocab=vocab)
-    lemmas = P.lemma_mapping(read_table(spark, source, "lemma_pairs"), vocab=vocab)
+def lookups(spark: SparkSession, source: str) -> tuple[dict, list, dict]:
+    """Label spellings, stopwords (both lists) and lemmas."""
+    mapping = P.label_mapping(read_table(spark, source, "label_map"))
+    stops = P.stopword_list(read_table(spark, source, "stop_terms"))
+    lemmas = P.lemma_mapping(read_table(spark, source, "lemma_pairs"))
     return mapping, stops, lemmas
 
 

@@ -11,7 +11,6 @@ from ticketlens.operators import cluster as K
 from ticketlens.operators import embed as EM
 from ticketlens.operators import prepare as P
 from ticketlens.operators import topics as TP
-from ticketlens.operators.sampling import exact_stratified_sample as _exact_sample
 from ticketlens.operators.similarity import similar_requests as _similar
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import write_json
@@ -37,9 +36,8 @@ def usable(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- word vectors
 
 
-# Rows per Word2Vec training partition: one partition (the exact single-machine
-# result) up to this many rows, then one more per block, up to the cluster's cores.
-ROWS_PER_WORD2VEC_PARTITION = 1_000_000
+# Tasks that train word vectors side by side, at every size; raise it for larger corpora.
+WORD2VEC_PARTITIONS = 4
 
 
 def word_vector_model(spark: SparkSession, source: str) -> Word2VecModel:
@@ -47,9 +45,7 @@ def word_vector_model(spark: SparkSession, source: str) -> Word2VecModel:
     path = _dir(spark, source, "models/word2vec")
     with build_lock(path):
         if not _saved(spark, path):
-            rows = usable(spark, source)
-            parts = max(1, min(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_WORD2VEC_PARTITION))
-            EM.train_word_vectors(rows, num_partitions=parts).write().overwrite().save(path)
+            EM.train_word_vectors(usable(spark, source), num_partitions=WORD2VEC_PARTITIONS).write().overwrite().save(path)
         return Word2VecModel.load(path)
 
 
@@ -80,7 +76,8 @@ def _word_sweep(spark: SparkSession, source: str, metric: str):
 
 def word_vector_run(spark: SparkSession, source: str) -> DataFrame:
     """Word vectors, mean vectors per row, k chosen by squared silhouette, k-means on all rows."""
-    docs = document_vectors(spark, source).persist()
+    model = word_vector_model(spark, source)
+    docs = EM.document_vectors(model, usable(spark, source), ("unique_key", "label_canonical", "tokens")).persist()
     try:
         sweep, models = K.sweep_k(docs, "vector", KS, sample=200_000, metric="squared")
         best_k = sweep.where("is_best").select("k").first()[0]
@@ -89,35 +86,30 @@ def word_vector_run(spark: SparkSession, source: str) -> DataFrame:
         model = models[best_k] if n <= 200_000 else K.fit_kmeans(rows, best_k, max_iter=20, seed=42)
         model.write().overwrite().save(_dir(spark, source, "models/kmeans_words"))
         write_table(sweep, _dir(spark, source, "tables/word_sweep"))
-        write_table(K.assign_clusters(model, rows).select("unique_key", "cluster"), _dir(spark, source, "tables/word_clusters"))
+        scored = K.assign_clusters(model, rows)
+        write_table(scored.select("unique_key", "cluster", "label_canonical", "tokens"), _dir(spark, source, "tables/word_clusters"))
+        write_table(K.silhouette_table(spark, best_k, K.silhouette_squared(scored)), _dir(spark, source, "tables/word_silhouette"))
     finally:
         docs.unpersist()
     assigned = read_stored(spark, _dir(spark, source, "tables/word_clusters"))
-    labeled = assigned.join(
-        usable(spark, source).select("unique_key", "label_canonical", "tokens").dropDuplicates(["unique_key"]),
-        "unique_key",
-        "left",
-    )
     reports = _dir(spark, source, "reports")
-    write_json(K.cluster_top_terms(labeled), f"{reports}/word_cluster_terms")
-    write_json(K.cluster_top_labels(labeled), f"{reports}/word_cluster_labels")
-    return assigned
+    write_json(K.cluster_top_terms(assigned), f"{reports}/word_cluster_terms")
+    write_json(K.cluster_top_labels(assigned), f"{reports}/word_cluster_labels")
+    return assigned.select("unique_key", "cluster")
 
 
 # ---------------------------------------------------------------- sentence vectors
 
 
 def embed_texts(spark: SparkSession, source: str) -> DataFrame:
-    """Unit-length 384-d vectors of the planned sample of request texts.
+    """Unit-length 384-d vectors of every request text that is not blank.
 
     The encoder here is the built-in hashing encoder; a pretrained one can be
     passed to ``ticketlens.operators.embed.embed_text`` instead.
     """
-    base = TB.corpus(spark, source)
-    rows = P.filter_text_length(P.keep_top_labels(base, 20), 3)
-    sample = _exact_sample(rows, 100_000, seed=42)
+    rows = P.filter_text_length(TB.corpus(spark, source), 1)
     _, stops, _ = TB.lookups(spark, source)
-    return EM.embed_text(sample, EM.hashing_encoder(384, stops)).select(
+    return EM.embed_text(rows, EM.hashing_encoder(384, stops)).select(
         "unique_key", "label_canonical", "problem_detail", "embedding"
     )
 
@@ -214,17 +206,17 @@ def topic_share(spark: SparkSession, source: str) -> DataFrame:
 
 
 def roundtrip_checks(spark: SparkSession, source: str) -> list:
-    """(name, model, rows, output columns) for the vector models."""
-    checks = [("word2vec", word_vector_model(spark, source), usable(spark, source), ["_docvec"])]
+    """(name, model, rows) for the vector models."""
+    checks = [("word2vec", word_vector_model(spark, source), usable(spark, source))]
     kw = _dir(spark, source, "models/kmeans_words")
     if not _saved(spark, kw):
         word_vector_run(spark, source)
     docs = K.as_vector(document_vectors(spark, source), "vector")
-    checks.append(("kmeans_words", KMeansModel.load(kw), docs, ["cluster"]))
+    checks.append(("kmeans_words", KMeansModel.load(kw), docs))
     ks = _dir(spark, source, "models/kmeans_sentences")
     if not _saved(spark, ks):
         sentence_cluster_run(spark, source)
     sent = K.as_vector(text_vectors(spark, source), "embedding")
-    checks.append(("kmeans_sentences", KMeansModel.load(ks), sent, ["cluster"]))
+    checks.append(("kmeans_sentences", KMeansModel.load(ks), sent))
     return checks
 

@@ -57,10 +57,22 @@ def source_key(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def _input_state(spark: SparkSession, source: str) -> str:
+    """Names, sizes and times of the input tables; another text once any is rewritten."""
+    fs, path = _fs_path(spark, source)
+    if not fs.exists(path):
+        return ""
+    tables = [(s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength()) for s in fs.listStatus(path)]
+    return repr(sorted(tables))
+
+
 def dataset_dir(spark: SparkSession, source: str) -> str:
-    """Folder for the tables and models derived from one input folder."""
+    """Folder for the tables and models derived from one input folder.
+
+    New or corrected input tables give another folder, so nothing stale is reused.
+    """
     name = os.path.basename(os.path.normpath(source)) or "data"
-    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source), STORE_VERSION)}"
+    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source), _input_state(spark, source), STORE_VERSION)}"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
