@@ -1,6 +1,6 @@
 import pytest
 
-from ticketlens.plans import models, profiling, spatial, vectors
+from ticketlens.plans import arrivals, models, profiling, spatial, vectors
 from ticketlens.plans import reference_sql as Q
 
 from .oracle_compare import assert_same
@@ -44,6 +44,9 @@ CASES = [
     ("district_volume", spatial.district_volume, Q.DISTRICT_VOLUME_SQL),
     ("area_fingerprints", spatial.area_fingerprints, Q.AREA_FINGERPRINTS_SQL),
     ("lemma_suggestions", profiling.lemma_suggestions, Q.LEMMA_SUGGESTIONS_SQL),
+    ("quarantine_requests", profiling.quarantine_requests, Q.QUARANTINE_REQUESTS_SQL),
+    ("open_backlog", profiling.open_backlog, Q.OPEN_BACKLOG_SQL),
+    ("refresh_corpus", arrivals.refresh_corpus, Q.REFRESH_CORPUS_SQL),
 ]
 
 

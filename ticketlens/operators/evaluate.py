@@ -56,6 +56,23 @@ def classification_metrics(pairs: DataFrame, true_col: str = "label_canonical",
     )
 
 
+def metrics_by_group(pairs: DataFrame, group_col: str, true_col: str = "label_canonical", pred_col: str = "predicted") -> DataFrame:
+    """Per group: rows, accuracy and macro F1 over the labels that occur in the group."""
+    counts = pairs.groupBy(group_col, F.col(true_col).alias("t"), F.col(pred_col).alias("p")).agg(F.count("*").alias("n"))
+    sides = F.expr(
+        "array(named_struct('label', t, 'n_true', n, 'n_pred', 0L, 'tp', if(t = p, n, 0L)),"
+        " named_struct('label', p, 'n_true', 0L, 'n_pred', n, 'tp', 0L))"
+    )
+    labels = counts.select(group_col, F.inline(sides)).groupBy(group_col, "label").agg(
+        F.sum("n_true").alias("n_true"), F.sum("n_pred").alias("n_pred"), F.sum("tp").alias("tp")
+    )
+    return labels.groupBy(group_col).agg(
+        F.sum("n_true").alias("requests"),
+        (F.sum("tp") / F.sum("n_true")).alias("accuracy"),
+        F.avg(2 * F.col("tp") / (F.col("n_true") + F.col("n_pred"))).alias("macro_f1"),
+    )
+
+
 def per_class_metrics(pairs: DataFrame, true_col: str = "label_canonical", pred_col: str = "predicted") -> DataFrame:
     """Precision, recall and F1 (3 decimals, half to even), support and a WEAK/STRONG flag per label."""
     labels = _per_label(pair_counts(pairs, true_col, pred_col))

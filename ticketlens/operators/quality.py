@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.functions.dates import parse_double, parse_timestamp, whole_second_hours
+
 
 def duplicate_report(feeds: dict[str, DataFrame], key: str = "unique_key", status: str = "status") -> DataFrame:
     """Per feed: rows, distinct keys, keys seen more than once, exact repeated rows,
@@ -101,3 +103,56 @@ def resolution_by_group(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         cond = part if cond is None else cond & part
     out = counts.join(med, cond, "left").select(*[counts[c] for c in group_cols], "requests", "median_hours")
     return out
+
+
+def distrust_reasons(max_hours: float = 17520.0) -> Column:
+    """Why an all-string request row can't be trusted; an empty array when it can.
+
+    Names each date and coordinate that is there but can't be read, then
+    ``closed_early`` (not after its creation) or ``closed_late`` (``max_hours`` or
+    more after it). A missing value is no reason.
+    """
+    created, closed = parse_timestamp(F.col("created_date")), parse_timestamp(F.col("closed_date"))
+    read = {
+        "created_date": created,
+        "closed_date": closed,
+        "latitude": parse_double(F.col("latitude")),
+        "longitude": parse_double(F.col("longitude")),
+    }
+    hours = whole_second_hours(created, closed)
+    reasons = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)) for name, value in read.items()]
+    reasons += [F.when(hours <= 0, F.lit("closed_early")), F.when(hours >= max_hours, F.lit("closed_late"))]
+    return F.array_compact(F.array(*reasons))
+
+
+def open_backlog(requests: DataFrame, first_year: int = 2011, last_year: int = 2024) -> DataFrame:
+    """Requests still open at the end of each month, per agency.
+
+    Rows with the same key, creation time and agency are pulls of one request, closed
+    at their latest closing time. Requests without a creation time, and those called
+    closed without a closing time, are left out. Only the changes per month and agency
+    are summed up, so no request is repeated for the months it stays open.
+    """
+    pulls = requests.where(F.col("created_date").isNotNull()).groupBy("unique_key", "created_date", "agency").agg(
+        F.max("closed_date").alias("closed"), F.max(F.coalesce(F.col("status") == "Closed", F.lit(False))).alias("ended")
+    )
+    months = 12 * (last_year - first_year + 1)
+
+    def month_number(time: str) -> Column:
+        number = (F.year(time) - first_year) * 12 + F.month(time) - 1
+        return F.least(F.greatest(number, F.lit(0)), F.lit(months))
+
+    end = F.when(F.col("closed").isNull(), F.lit(months)).otherwise(month_number("closed"))
+    spans = pulls.where(F.col("closed").isNotNull() | ~F.col("ended")).select(
+        "agency", month_number("created_date").alias("start"), end.alias("end")
+    )
+    changes = spans.where("start < end").select(
+        "agency", F.expr("inline(array(named_struct('at', start, 'n', 1), named_struct('at', end, 'n', -1)))")
+    )
+    by_agency = Window.partitionBy("agency").orderBy("at")
+    levels = changes.groupBy("agency", "at").agg(F.sum("n").alias("n")).select(
+        "agency", "at", F.sum("n").over(by_agency).alias("open_requests"), F.lead("at", 1, months).over(by_agency).alias("until")
+    )
+    each = levels.where("at < until and open_requests > 0").withColumn("month", F.explode(F.sequence("at", F.col("until") - 1)))
+    first = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
+    return each.select(F.add_months(first, F.col("month")).alias("month"), "agency", "open_requests")

@@ -18,6 +18,7 @@ from ticketlens.operators import baselines as B
 from ticketlens.operators import classify as C
 from ticketlens.operators import evaluate as E
 from ticketlens.operators import features as FT
+from ticketlens.operators import prepare as P
 from ticketlens.operators import regress as RG
 from ticketlens.operators.profile import lower_median
 from ticketlens.operators.sampling import random_split as _random_split
@@ -51,13 +52,17 @@ def classifier_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataF
     return _stratified_split(TB.classifier_rows(spark, source), test_fraction=0.2, seed=42)
 
 
+def fit_classifier(train: DataFrame) -> PipelineModel:
+    return C.train_classifier(train, num_features=CLASSIFIER_FEATURES, min_doc_freq=10, reg_param=0.01, max_iter=20)
+
+
 def classifier_model(spark: SparkSession, source: str, refit: bool = False) -> PipelineModel:
     """The saved classifier; trained on the train split when missing or to ``refit``."""
     path = f"{models_dir(spark, source)}/classifier"
     with build_lock(path):
         if refit or not _saved(spark, path):
             train, _ = classifier_split(spark, source)
-            model = C.train_classifier(train, num_features=CLASSIFIER_FEATURES, min_doc_freq=10, reg_param=0.01, max_iter=20)
+            model = fit_classifier(train)
             model.write().overwrite().save(path)
         return PipelineModel.load(path)
 
@@ -100,6 +105,13 @@ def classify_requests(spark: SparkSession, source: str) -> DataFrame:
     return C.classify(classifier_model(spark, source), rows)
 
 
+def classifier_by_area(spark: SparkSession, source: str) -> DataFrame:
+    """Accuracy and macro F1 of the classifier's held-out predictions in each area."""
+    _, test = classifier_split(spark, source)
+    scored = C.classify(classifier_model(spark, source), P.normalize_area(test), keep_cols=("area", "label_canonical"))
+    return E.metrics_by_group(scored, "area", "label_canonical", "predicted_category")
+
+
 def top_k_classes(spark: SparkSession, source: str) -> DataFrame:
     """The three most probable categories of every corpus row."""
     return C.top_k_classes(classifier_model(spark, source), TB.corpus(spark, source), k=3)
@@ -229,6 +241,36 @@ def error_by_label(spark: SparkSession, source: str) -> DataFrame:
     return B.error_by_label(_regressor_scores(spark, source))
 
 
+def raw_hours_training_run(spark: SparkSession, source: str) -> DataFrame:
+    """Fit and save a regressor on plain hours; every row beside the median of its reported category.
+
+    The errors on the test rows are written as a report.
+    """
+    rows = P.temporal_features(P.resolution_hours(TB.corpus(spark, source), max_hours=17520.0)).select(
+        "unique_key", "problem", "agency", "borough", "tokens", "hour_of_day", "day_of_week", "resolution_hours"
+    )
+    parts = [part.withColumn("split", F.lit(name)) for name, part in zip(("train", "test"), _random_split(rows, (0.8, 0.2), seed=42))]
+    rows = stored(spark, parts[0].unionByName(parts[1]), fresh_dir(spark, "raw-hours-rows"))
+    train = rows.where("split = 'train'")
+    model = RG.train_regressor(train, target_col="resolution_hours", num_features=REGRESSOR_FEATURES)
+    model.write().overwrite().save(f"{models_dir(spark, source)}/regressor_raw_hours")
+
+    named = train.where("problem is not null")
+    overall = lower_median(train.withColumn("every", F.lit(1)), ["every"], "resolution_hours").select("median").scalar()
+    scored = model.transform(rows).withColumnRenamed("prediction", "predicted_hours")
+    scored = scored.join(lower_median(named, ["problem"], "resolution_hours"), "problem", "left")
+    out = scored.select(
+        "unique_key", "problem", "split", "resolution_hours", "predicted_hours", F.coalesce("median", overall).alias("baseline_hours")
+    )
+    out = stored(spark, out, fresh_dir(spark, "raw-hours-scores"))
+    errors = [
+        E.regression_metrics(out.where("split = 'test'"), pred_col=column).withColumn("system", F.lit(name))
+        for name, column in (("model", "predicted_hours"), ("category median", "baseline_hours"))
+    ]
+    write_json(errors[0].unionByName(errors[1]), f"{reports_dir(spark, source)}/raw_hours_comparison")
+    return out
+
+
 def assemble_features(spark: SparkSession, source: str) -> DataFrame:
     """Feature vectors of the regression rows (text, agency, area, category, hour, weekday)."""
     rows = TB.regression_rows(spark, source)
@@ -255,6 +297,19 @@ def publish_model_tables(spark: SparkSession, source: str) -> DataFrame:
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
+def publish_regressor_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Regressor v2 as one table of named weights, with the training medians, stored next to the models."""
+    train, _ = regressor_split(spark, source)
+    overall = lower_median(train.withColumn("every", F.lit("")), ["every"], "resolution_hours")
+    medians = lower_median(train, ["label_canonical"], "resolution_hours")
+    weights = RG.named_weights(spark, regressor_model(spark, source, "v2"))
+    weights = weights.withColumn("kind", F.when(F.col("kind") == "label_canonical", "category").otherwise(F.col("kind")))
+    out = weights.union(medians.select(F.lit("median"), "label_canonical", "median")).union(
+        overall.select(F.lit("overall_median"), "every", "median")
+    )
+    return stored(spark, out, f"{models_dir(spark, source)}/regressor_weights")
+
+
 def classifier_tables(spark: SparkSession, source: str) -> DataFrame:
     path = f"{models_dir(spark, source)}/classifier_tables"
     model = classifier_model(spark, source)

@@ -14,7 +14,9 @@ from ticketlens.operators import sampling as S
 from ticketlens.operators.terms import term_lift, term_spikes
 from ticketlens.plans import tables as TB
 from ticketlens.sources.feeds import load_pages as _load_pages
+from ticketlens.sources.feeds import read_strings
 from ticketlens.sources.reports import nest, report_json as _report_json
+from ticketlens.sources.store import read_stored, write_table
 from ticketlens.workspace import fresh_dir
 
 
@@ -190,3 +192,25 @@ def lemma_suggestions(spark: SparkSession, source: str) -> DataFrame:
     _, stops, _ = TB.lookups(spark, source)
     raw = P.tokenize(TB.requests(spark, source).select("problem_detail"), stops, None)
     return P.suggest_lemmas(raw, known=TB.read_table(spark, source, "lemma_pairs"))
+
+
+def quarantine_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of both feeds whose dates or coordinates can't be trusted, with the reasons.
+
+    Accepted and quarantined rows are stored side by side, split by ``quarantined``.
+    """
+    feeds = [
+        read_strings(spark, TB.table_path(source, f"requests_{feed}")).withColumn("feed", F.lit(feed)) for feed in ("current", "legacy")
+    ]
+    rows = feeds[0].unionByName(feeds[1], allowMissingColumns=True).withColumn("reasons", QA.distrust_reasons())
+    rows = rows.withColumn("quarantined", F.size("reasons") > 0)
+    path = fresh_dir(spark, "checked-requests")
+    write_table(rows, path, ["quarantined"])
+    return read_stored(spark, path, rows.schema).where("quarantined").select(
+        "feed", "unique_key", "created_date", "closed_date", "latitude", "longitude", "reasons"
+    )
+
+
+def open_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Requests still open at the end of each month from 2011 to 2024, per agency."""
+    return QA.open_backlog(TB.requests(spark, source))

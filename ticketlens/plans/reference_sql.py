@@ -612,3 +612,63 @@ proposals AS (
 SELECT token, lemma, occurrences FROM proposals
 WHERE lemma IN (SELECT token FROM vocab) AND token NOT IN (SELECT token FROM lemma_pairs)
 """
+
+QUARANTINE_REQUESTS_SQL = r"""
+WITH feeds AS (
+  SELECT 'current' AS feed, unique_key, created_date, closed_date, latitude, longitude FROM requests_current
+  UNION ALL
+  SELECT 'legacy', unique_key, created_date, closed_date, latitude, longitude FROM requests_legacy
+),
+parsed AS (
+  SELECT *,
+         date_trunc('second', coalesce(try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                                       try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'))) AS c,
+         date_trunc('second', coalesce(try_strptime(closed_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                                       try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p'))) AS d
+  FROM feeds
+),
+judged AS (
+  SELECT *, list_filter([
+    CASE WHEN created_date IS NOT NULL AND c IS NULL THEN 'created_date' END,
+    CASE WHEN closed_date IS NOT NULL AND d IS NULL THEN 'closed_date' END,
+    CASE WHEN latitude IS NOT NULL AND try_cast(latitude AS DOUBLE) IS NULL THEN 'latitude' END,
+    CASE WHEN longitude IS NOT NULL AND try_cast(longitude AS DOUBLE) IS NULL THEN 'longitude' END,
+    CASE WHEN d <= c THEN 'closed_early' END,
+    CASE WHEN d >= c + INTERVAL 17520 HOUR THEN 'closed_late' END], lambda r: r IS NOT NULL) AS reasons
+  FROM parsed
+)
+SELECT feed, unique_key, created_date, closed_date, latitude, longitude, reasons FROM judged WHERE len(reasons) > 0
+"""
+
+OPEN_BACKLOG_SQL = REQUESTS_CTE + """
+, pulls AS (
+  SELECT unique_key, created_date, agency, max(closed_date) AS closed, coalesce(bool_or(status = 'Closed'), false) AS ended
+  FROM requests WHERE created_date IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT CAST(unnest(generate_series(DATE '2011-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT month, agency, count(*) AS open_requests
+FROM months JOIN pulls ON created_date < month + INTERVAL 1 MONTH AND (closed IS NULL OR closed >= month + INTERVAL 1 MONTH)
+WHERE closed IS NOT NULL OR NOT ended
+GROUP BY ALL
+"""
+
+REFRESH_CORPUS_SQL = REQUESTS_CTE + r"""
+, arrived AS (
+  SELECT * FROM request_stream WHERE unique_key NOT IN (SELECT unique_key FROM corpus)
+  QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY source_file, line_no) = 1
+),
+arrived_stripped AS (
+  SELECT *, regexp_replace(problem, '^[\s\v\p{Z}\x{85}]+|[\s\v\p{Z}\x{85}]+$', '', 'g') AS label_stripped FROM arrived
+)
+SELECT unique_key, created_date, closed_date, agency, problem, problem_detail, incident_zip, borough, latitude, longitude,
+       status, label_canonical, tokens FROM corpus
+UNION ALL
+SELECT a.unique_key, try_strptime(a.created_date, '%Y-%m-%dT%H:%M:%S.%g'), NULL, a.agency, a.problem, a.problem_detail, NULL,
+       a.borough, try_cast(a.latitude AS DOUBLE), try_cast(a.longitude AS DOUBLE), NULL,
+       coalesce(lm.canonical_label, a.label_stripped),
+       list_transform(
+         list_filter(regexp_split_to_array(lower(coalesce(a.problem_detail, '')), '[^a-z]+'),
+                     lambda t: length(t) >= 3 AND NOT list_contains(sl.terms, t)),
+         lambda t: coalesce(lem.m[t], t))
+FROM arrived_stripped a LEFT JOIN label_map lm ON lm.raw_label = lower(a.label_stripped) CROSS JOIN stop_list sl CROSS JOIN lemma_map lem
+"""
