@@ -41,6 +41,20 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, span):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in found)
 
 
+def test_short_periodic_texts_repeat_inside_themselves(spark):
+    length, rng = 40, random.Random(4)
+    texts = []
+    # Every text has its own characters, so that it repeats nothing but itself.
+    for n in range(length, length + length // 2 + 1):
+        for period in (1, 2, 7, 16):
+            unit = "".join(chr(0x4E00 + 100 * len(texts) + i) for i in range(period))
+            texts.append(rng.choice(["", "é"]) + (unit * n)[: n // 3 + 1])
+    texts += [c * n for c, n in zip("-=*#_~+.", range(length - 1, length + 30, 4))]
+    found = remove_repeated_passages(spark, documents(spark, texts), length=length).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == brute(texts, length)
+    assert sum(r.n_removed > 0 for r in found) > 20
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark, documents(spark, [])).count() == 0
     assert remove_repeated_passages(spark, documents(spark, ["short", None])).count() == 2

@@ -27,7 +27,7 @@ from ticketlens.llm.text_blocks import by_bytes, mix64, powers, utf8_column
 from ticketlens.workspace import fresh_dir
 
 PASSAGE_BYTES = 400
-# Positions worked on at a time; each needs about 100 bytes of work arrays.
+# Positions worked on at a time; each needs about 150 bytes of work arrays.
 _SPAN = 1 << 19
 
 _U64 = np.uint64
@@ -43,6 +43,7 @@ class Runs(NamedTuple):
     content: np.ndarray
     passages: np.ndarray
     offset: int
+    recurs: np.ndarray | None
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,8 +57,23 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[Runs]:
-    """All passages of ``length`` bytes inside the rows, as runs with a common anchor."""
+def _recurring(grams: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, width: int) -> np.ndarray:
+    """Whether each run's anchor stands at more than one position of its passages."""
+    again = last - first >= width  # one position is in ``width`` passages at most
+    short = np.flatnonzero(~again)
+    if len(short):
+        sizes = last[short] - first[short] + width
+        starts = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(first[short] - starts, sizes)
+        again[short] = np.add.reduceat(grams[at] == np.repeat(anchor[short], sizes), starts, dtype=np.int64) > 1
+    return again
+
+
+def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int, with_recurs: bool = False) -> Iterator[Runs]:
+    """All passages of ``length`` bytes inside the rows, as runs with a common anchor.
+
+    ``with_recurs`` also tells which runs hold their anchor more than once.
+    """
     q = length - length // 2
     values = np.random.default_rng(21).integers(1, 2**63, 256, dtype=np.uint64)
     up, down = powers(min(len(data), _SPAN + length) + 1)
@@ -78,18 +94,18 @@ def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[
         real = inside[first]
         first, last = first[real], last[real]
         content = mix64((sums[last + length] - sums[first]) * down[first]) + (last - first).astype(_U64)
+        recurs = _recurring(grams, first, last, anchors[first], length - q + 1) if with_recurs else None
         # Anchors are small hashes; mixed again they spread over all shards.
-        yield Runs(first, last, mix64(anchors[first]), content, passages, at)
+        yield Runs(first, last, mix64(anchors[first]), content, passages, at, recurs)
 
 
 def _anchor_rows(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 0):
-            for runs in passage_runs(*utf8_column(batch.column(0)), length):
+            for runs in passage_runs(*utf8_column(batch.column(0)), length, with_recurs=True):
                 # An anchor that recurs within a run may repeat passages inside it.
-                alone = runs.last - runs.first <= length // 2
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.anchor.view(np.int64)), pa.array(runs.content.view(np.int64)), pa.array(~alone)], names=["key", "content", "recurs"]
+                    [pa.array(runs.anchor.view(np.int64)), pa.array(runs.content.view(np.int64)), pa.array(runs.recurs)], names=["key", "content", "recurs"]
                 )
 
     return anchors
