@@ -81,9 +81,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of four fifths of them."""
+    """Log10 probability of every document under a trigram model of four fifths of them."""
     docs = _table(spark, folder, "documents")
-    model = ngram_lm.train_bigrams(spark, docs.where(fold(F.col("doc_id")) != 1))
+    model = ngram_lm.train_ngrams(spark, docs.where(fold(F.col("doc_id")) != 1))
     scored = ngram_lm.score_texts(docs, model)
     return scored.select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",

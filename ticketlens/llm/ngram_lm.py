@@ -1,16 +1,18 @@
-"""Word bigram model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram model with interpolated modified Kneser-Ney smoothing.
 
-Tasks count the word pairs of their texts as sorted arrays and send each shard its
+Tasks count the n-grams of their texts as sorted arrays and send each shard its
 part; a shard owns the contexts whose hash starts with its bits, so a frequent
-context arrives as one sorted array per task. The finished model is three tables of
-sorted hash arrays in the shared folder (pairs, contexts, words), memory-mapped by
-the scoring tasks. Its size follows the corpus; nothing of it is held on the driver
-but the names of its files and a few totals.
+context arrives as one sorted array per task. Each merged shard passes its n-grams,
+less their first word, on to the shards of the next shorter ones, down to single
+words. The finished model is tables of sorted hash arrays in the shared folder
+(n-grams and contexts of each length, and words), memory-mapped by the scoring
+tasks. Its size follows the corpus; nothing of it is held on the driver but the
+names of its files and a few totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,8 @@ from ticketlens.llm.text_blocks import by_bytes, mix64, utf8_column, word_hashes
 from ticketlens.sources.store import stored
 from ticketlens.workspace import fresh_dir
 
+# Words in the longest n-grams.
+ORDER = 3
 # Bytes of training text per shard, and the least number of leading hash bits.
 SHARD_BYTES = 32 << 20
 LEAST_BITS = 4
@@ -32,8 +36,11 @@ _U64 = np.uint64
 _START, _END = _U64(0x5354415254), _U64(0x454E44)
 
 
-def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each row, the token before each, and the row offsets."""
+def tokens(data: np.ndarray, bounds: np.ndarray, order: int = ORDER) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each token, as one array of word hashes per place, and the row offsets.
+
+    An end token follows each row; start tokens stand for the words before it.
+    """
     words, at = word_hashes(data, bounds)
     out_bounds = at + np.arange(len(at))
     out = np.empty(int(out_bounds[-1]), dtype=_U64)
@@ -41,55 +48,85 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     inner = np.ones(len(out), dtype=bool)
     inner[ends] = False
     out[inner], out[ends] = words, _END
-    before = np.concatenate(([_START], out[:-1]))
-    before[out_bounds[:-1]] = _START
-    return out, before, out_bounds
+    grams = [out]
+    for _ in range(order - 1):
+        before = np.concatenate(([_START], grams[0][:-1]))
+        before[out_bounds[:-1]] = _START
+        grams.insert(0, before)
+    return grams, out_bounds
+
 
+def context_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash per sequence of words; that of a single word is its own."""
+    key = words[-1]
+    for word in reversed(words[:-1]):
+        key = mix64(key * _U64(3) ^ mix64(word))
+    return key
 
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash per pair that starts with the bits of its context, so both share a shard."""
-    return (before & _U64(0xFFFF << 48)) | (mix64(before * _U64(3) ^ mix64(word)) >> _U64(16))
+
+def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash per n-gram that starts with the bits of its context, so both share a shard."""
+    if len(grams) == 1:
+        return grams[0]
+    before = context_keys(grams[:-1])
+    return (before & _U64(0xFFFF << 48)) | (mix64(before * _U64(3) ^ mix64(grams[-1])) >> _U64(16))
 
 
 def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct sorted keys and the sums of the values over them."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return (keys[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values))
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return (keys[starts], *(np.add.reduceat(v[order], starts) for v in values))
+
+
+def _sum_grams(grams: Sequence[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Sorted keys of the distinct n-grams, their words and the sums of the values over them."""
+    keys = gram_keys(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[starts], [g[order[starts]] for g in grams], [np.add.reduceat(v[order], starts) for v in values]
+
+
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    """All lowest bytes, then all second ones and so on: the high ones, mostly 0, compress well."""
+    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _sum_pairs(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in the order of context, then word, with their summed counts."""
-    order = np.lexsort((word, before))
-    before, word, n = before[order], word[order], n[order]
-    new = np.ones(len(word), dtype=bool)
-    new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
-    starts = np.flatnonzero(new)
-    return before[starts], word[starts], np.add.reduceat(n, starts)
+_PARTS = "target long, vocabulary binary, places binary, counts binary, uses binary"
 
 
-def _blob(values: np.ndarray, kind: type) -> bytes:
-    return values.astype(kind).tobytes()
+def _parts(grams: Sequence[np.ndarray], counts: np.ndarray, uses: np.ndarray, bits: int) -> dict[str, pa.Array]:
+    """One row per shard: its n-grams as places in a vocabulary of their words, and two sums for each."""
+    keys, grams, (counts, uses) = _sum_grams(grams, counts, uses)
+    targets, starts = np.unique(keys >> _U64(64 - bits), return_index=True)
+    rows = []
+    for target, a, b in zip(targets.tolist(), starts, [*starts[1:], len(keys)]):
+        vocabulary, places = np.unique(np.concatenate([g[a:b] for g in grams]), return_inverse=True)
+        rows.append((target, vocabulary.tobytes(), _pack(places, np.uint32), _pack(counts[a:b], np.int64), _pack(uses[a:b], np.int64)))
+    names = ["target", "vocabulary", "places", "counts", "uses"]
+    return {name: pa.array(column, pa.binary() if i else pa.int64()) for i, (name, column) in enumerate(zip(names, zip(*rows)))}
 
 
-def _shards(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    found, starts = np.unique(keys >> _U64(64 - bits), return_index=True)
-    for shard, a, b in zip(found.tolist(), starts, [*starts[1:], len(keys)]):
-        yield shard, slice(a, b)
+def _merged(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """A shard's distinct n-grams from the parts that tasks have sent."""
+    column = lambda name: (b.as_py() for b in table.column(name))
+    parts = [np.frombuffer(v, np.uint64)[_unpack(p, np.uint32)].reshape(order, -1) for v, p in zip(column("vocabulary"), column("places"))]
+    values = [np.concatenate([_unpack(b, np.int64) for b in column(name)]) for name in ("counts", "uses")]
+    return _sum_grams(list(np.concatenate(parts, axis=1)), *values)
 
 
-def _count_pairs(bits: int):
+def _count_grams(order: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 0, 12 << 20):
-            word, before, _ = tokens(*utf8_column(batch.column(0)))
-            before, word, n = _sum_pairs(before, word, np.ones(len(word), np.int64))
-            rows = []
-            for shard, part in _shards(before, bits):
-                contexts, sizes = np.unique(before[part], return_counts=True)
-                rows.append((shard, _blob(contexts, np.uint64), _blob(sizes, np.uint32), _blob(word[part], np.uint64), _blob(n[part], np.uint32)))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 4)]
-            yield pa.RecordBatch.from_arrays(columns, names=["shard", "contexts", "sizes", "words", "counts"])
+            grams, _ = tokens(*utf8_column(batch.column(0)), order)
+            once = np.ones(len(grams[0]), np.int64)
+            yield pa.RecordBatch.from_pydict(_parts(grams, once, once, bits))
 
     return count
 
@@ -98,36 +135,34 @@ def _counts_of_counts(n: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()
 
 
-def _write_pairs(folder: str, bits: int):
-    """Writes a shard's pairs and contexts; returns what its words add to the word table."""
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max())))
+
+
+def _write_grams(folder: str, order: int, bits: int):
+    """Writes a shard's n-grams and contexts; returns what they add to the next shorter ones."""
 
     def merge(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([np.frombuffer(b.as_py(), kind) for b in table.column(name)])
-        before = np.repeat(column("contexts", np.uint64), column("sizes", np.uint32))
-        before, word, n = _sum_pairs(before, column("words", np.uint64), column("counts", np.uint32).astype(np.int64))
-        shard = table.column("shard")[0].as_py()
-        keys = pair_keys(before, word)
-        order = np.argsort(keys)
-        pairs = write_shard(f"{folder}/pairs", shard, [keys[order], n[order].astype(np.uint32)])
-        context, total, once, twice, more = _sum_by(before, n, (n == 1) * 1, (n == 2) * 1, (n > 2) * 1)
-        contexts = write_shard(f"{folder}/contexts", shard, [context, total, *(x.astype(np.uint32) for x in (once, twice, more))])
-        word, contexts_of, n_of = _sum_by(word, np.ones(len(word), np.int64), n)
-        counts, rows = _counts_of_counts(n), []
-        for target, part in _shards(word, bits):
-            rows.append((target, shard, pairs, contexts, counts, _blob(word[part], np.uint64), _blob(contexts_of[part], np.uint32), _blob(n_of[part], np.int64)))
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-        names = ["target", "shard", "pairs", "contexts", "seen", "words", "before", "counts"]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+        shard = table.column("target")[0].as_py()
+        keys, grams, (n, uses) = _merged(table, order)
+        name = write_shard(f"{folder}/grams{order}", shard, [keys, _narrow(n)])
+        sums = _sum_by(context_keys(grams[:-1]), n, (n == 1) * 1, (n == 2) * 1, (n > 2) * 1)
+        contexts = write_shard(f"{folder}/contexts{order}", shard, [sums[0], *map(_narrow, sums[1:])])
+        # Shorter n-grams count the different words before them; before a text's start there are none.
+        start = grams[1] == _START
+        parts = _parts(grams[1:], np.where(start, uses, 1), uses, bits)
+        rows = len(parts["target"])
+        seen = pa.array([_counts_of_counts(n[~start])] * rows, pa.list_(pa.int64()))
+        return pa.table({"shard": [shard] * rows, "grams": [name] * rows, "contexts": [contexts] * rows, "seen": seen} | parts)
 
     return merge
 
 
 def _write_words(folder: str):
     def merge(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([np.frombuffer(b.as_py(), kind) for b in table.column(name)])
-        word, before, n = _sum_by(column("words", np.uint64), column("before", np.uint32).astype(np.int64), column("counts", np.int64))
         shard = table.column("target")[0].as_py()
-        name = write_shard(f"{folder}/words", shard, [word, n, before.astype(np.uint32)])
+        word, _, (before, n) = _merged(table, 1)
+        name = write_shard(f"{folder}/words", shard, [word, _narrow(n), _narrow(before)])
         return pa.table(
             {"shard": [shard], "name": [name], "words": [len(word)], "tokens": [int(n.sum())], "pairs": [int(before.sum())],
              "seen": pa.array([_counts_of_counts(before)], pa.list_(pa.int64()))}
@@ -146,55 +181,73 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
-    """Mapped tables and totals of a trained model."""
+class Level:
+    """Mapped tables of all n-grams of one length."""
 
-    pairs: HashTable
+    grams: HashTable
     contexts: HashTable
+    discounts: np.ndarray
+
+
+@dataclass
+class NgramModel:
+    """Mapped tables and totals of a trained model; ``levels`` start with word pairs."""
+
+    levels: list[Level]
     words: HashTable
-    pair_discounts: np.ndarray
     word_discounts: np.ndarray
     rare_words: list[int]
     tokens: int
     vocabulary: int
     distinct_pairs: int
 
-    def probabilities(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each word after the one before it, and each word's training count."""
-        _, count, contexts_of = self.words.lookup(word)
+    @property
+    def order(self) -> int:
+        return len(self.levels) + 1
+
+    def probabilities(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each n-gram's last word after the others, and that word's training count."""
+        _, count, contexts_of = self.words.lookup(grams[-1])
         once, twice, more = self.rare_words
         left = self.word_discounts @ np.array([0, once, twice, more])
         rest = left / self.distinct_pairs if self.distinct_pairs else 1.0
-        low = (contexts_of - self.word_discounts[np.minimum(contexts_of, 3)]) / max(1, self.distinct_pairs) + rest / (self.vocabulary + 1)
-        known, total, n1, n2, n3 = self.contexts.lookup(before)
-        pair = self.pairs.lookup(pair_keys(before, word))[1]
-        total = np.maximum(total, 1)
-        d = self.pair_discounts
-        high = (pair - d[np.minimum(pair, 3)]) / total + (d[1] * n1 + d[2] * n2 + d[3] * n3) / total * low
-        return np.where(known, high, low), count
-
-
-def train_bigrams(spark: SparkSession, texts: DataFrame, text_col: str = "text") -> BigramModel:
-    """Counts every text of the table; null counts as an empty text."""
-    path = fresh_dir(spark, "bigrams")
+        chance = (contexts_of - self.word_discounts[np.minimum(contexts_of, 3)]) / max(1, self.distinct_pairs) + rest / (self.vocabulary + 1)
+        for size, level in enumerate(self.levels, 2):
+            part, d = grams[-size:], level.discounts
+            known, total, n1, n2, n3 = level.contexts.lookup(context_keys(part[:-1]))
+            n = level.grams.lookup(gram_keys(part))[1]
+            total = np.maximum(total, 1)
+            longer = (n - d[np.minimum(n, 3)]) / total + (d[1] * n1 + d[2] * n2 + d[3] * n3) / total * chance
+            # A second start token tells nothing that the first did not.
+            chance = np.where(known & (part[1] != _START), longer, chance)
+        return chance, count
+
+
+def train_ngrams(spark: SparkSession, texts: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramModel:
+    """Counts every text of the table in n-grams of up to ``order`` (2 or more) words; null counts as an empty text."""
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
+    path = fresh_dir(spark, "ngrams")
     folder = mounted_path(path)
     texts = texts.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, max(LEAST_BITS, (size // SHARD_BYTES).bit_length()))
-    counted = texts.mapInArrow(_count_pairs(bits), "shard long, contexts binary, sizes binary, words binary, counts binary")
-    schema = "target long, shard long, pairs string, contexts string, seen array<long>, words binary, before binary, counts binary"
-    merged = stored(spark, counted.groupBy("shard").applyInArrow(_write_pairs(folder, bits), schema), f"{path}/merged")
-    schema = "shard long, name string, words long, tokens long, pairs long, seen array<long>"
-    words = stored(spark, merged.select("target", "words", "before", "counts").groupBy("target").applyInArrow(_write_words(folder), schema), f"{path}/vocabulary").collect()
-    files = merged.select("shard", "pairs", "contexts", "seen").distinct().collect()
     total = lambda rows, i: sum(r["seen"][i] for r in rows)
+    parts, levels = texts.mapInArrow(_count_grams(order, bits), _PARTS), []
+    for n in range(order, 1, -1):
+        schema = f"shard long, grams string, contexts string, seen array<long>, {_PARTS}"
+        merged = stored(spark, parts.groupBy("target").applyInArrow(_write_grams(folder, n, bits), schema), f"{path}/merged{n}")
+        files = merged.select("shard", "grams", "contexts", "seen").distinct().collect()
+        tables = [HashTable(f"{folder}/{kind}{n}", [(r["shard"], r[kind]) for r in files], bits, columns) for kind, columns in (("grams", 2), ("contexts", 5))]
+        levels.insert(0, Level(*tables, discounts([total(files, i) for i in range(4)])))
+        parts = merged.select("target", "vocabulary", "places", "counts", "uses")
+    schema = "shard long, name string, words long, tokens long, pairs long, seen array<long>"
+    words = stored(spark, parts.groupBy("target").applyInArrow(_write_words(folder), schema), f"{path}/vocabulary").collect()
     once, twice = total(words, 0), total(words, 1)
     vocabulary = sum(r["words"] for r in words)
-    return BigramModel(
-        pairs=HashTable(f"{folder}/pairs", [(r["shard"], r["pairs"]) for r in files], bits, 2),
-        contexts=HashTable(f"{folder}/contexts", [(r["shard"], r["contexts"]) for r in files], bits, 5),
+    return NgramModel(
+        levels=levels,
         words=HashTable(f"{folder}/words", [(r["shard"], r["name"]) for r in words], bits, 3),
-        pair_discounts=discounts([total(files, i) for i in range(4)]),
         word_discounts=discounts([total(words, i) for i in range(4)]),
         rare_words=[once, twice, vocabulary - once - twice],
         tokens=sum(r["tokens"] for r in words),
@@ -203,7 +256,7 @@ def train_bigrams(spark: SparkSession, texts: DataFrame, text_col: str = "text")
     )
 
 
-def score_texts(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text.
 
     Returns one row per input row: id, n_tokens (words and one end), n_known (those
@@ -214,8 +267,8 @@ def score_texts(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", tex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 1):
-            word, before, bounds = tokens(*utf8_column(batch.column(1)))
-            chance, count = model.probabilities(word, before)
+            grams, bounds = tokens(*utf8_column(batch.column(1)), model.order)
+            chance, count = model.probabilities(grams)
             base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
             sums = [np.add.reduceat(x, bounds[:-1]) for x in ((count > 0) * 1, base, np.log10(chance))]
             n = np.diff(bounds)
