@@ -29,6 +29,18 @@ def test_edited_texts_follow_the_order_of_ids(spark, monkeypatch, rows_per_range
     assert FP.fingerprint_edits(spark, documents(spark, ["a b"])).first().near_next == 1
 
 
+def test_large_ids_keep_their_next_text(spark, monkeypatch):
+    monkeypatch.setattr(FP, "ROWS_PER_RANGE", 3)
+    ids = [*((1 << 60) + 1 + 37 * i for i in range(20)), *((1 << 62) + 12345 * i for i in range(1, 20)), None]
+    texts = [f"text {i} of many" for i in range(len(ids))]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = {r.doc_id: r.edited_sha256 for r in FP.fingerprint_edits(spark, docs).collect()}
+    for i, (key, text) in enumerate(zip(ids, texts)):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + texts[(i + 1) % len(texts)][:half]
+        assert found[key] == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_estimates_and_merged_parts(spark):
     rng = random.Random(5)
     whole = words(rng, 3000, 10**6)

@@ -74,11 +74,15 @@ def as_text(a: Column) -> Column:
 
 
 def _ranges(ids: DataFrame) -> list[int]:
-    """Ids at which ranges of about ROWS_PER_RANGE rows start; the first is the smallest id."""
+    """The smallest ids of ranges of about ROWS_PER_RANGE rows."""
     rows, least = ids.agg(F.count("*"), F.min("order")).first()
     parts = rows // ROWS_PER_RANGE + 1
     cuts = ids.approxQuantile("order", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
-    return sorted({least, *(int(c) for c in cuts)}) if rows else []
+    if not cuts:
+        return [least] if rows else []
+    # Cuts are doubles, which miss most ids beyond 2**53: each range starts at the first id it has.
+    cuts = sorted({least, *(min(int(c), _LAST) for c in cuts)})
+    return sorted(r[1] for r in ids.groupBy(_range_of(cuts)).agg(F.min("order")).collect())
 
 
 def _range_of(starts: list[int]) -> Column:
