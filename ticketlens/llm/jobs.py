@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, url_filter, warc
+from ticketlens.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, sharding, url_filter, warc
 
 # Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -100,3 +100,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its WARC record says, after writing the archives and reading them back."""
     archives = warc.write_archives(spark, _table(spark, folder, "pages"))
     return warc.read_archives(*archives, with_payload=False).drop("url")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(spark, _table(spark, folder, "documents"), shards=16)
+    # Loads decide too, so where a document goes with one more shard does not follow from its id.
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
