@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import bpe, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, sharding, url_filter, warc
+from ticketlens.llm import bpe, centroids, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, sharding, url_filter, warc
 
 # Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -107,3 +107,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(spark, _table(spark, folder, "documents"), shards=16)
     # Loads decide too, so where a document goes with one more shard does not follow from its id.
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster around one of 40 centroids."""
+    return centroids.cluster_vectors(spark, _table(spark, folder, "embeddings"), clusters=40, rounds=5)
