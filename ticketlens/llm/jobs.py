@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import bpe, centroids, exact_dedup, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, sharding, url_filter, warc
+from ticketlens.llm import bpe, centroids, exact_dedup, filter_audit, fingerprints, mixing, near_dedup, ngram_lm, passage_dedup, quality_rules, sharding, url_filter, warc
 
 # Score from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -112,3 +112,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's cluster around one of 40 centroids."""
     return centroids.cluster_vectors(spark, _table(spark, folder, "embeddings"), clusters=40, rounds=5)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of them."""
+    return filter_audit.audit_filters(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
