@@ -2,6 +2,7 @@ import random
 import re
 from itertools import permutations
 
+import pandas as pd
 import pytest
 
 from tests.llm.texts import varied_texts, words
@@ -57,6 +58,9 @@ def test_report_equals_brute_force_also_when_smaller_ids_arrive_later(spark, tmp
     good, toxic = set(range(0, 60, 2)), set(range(0, 60, 5))
     labels = spark.createDataFrame([(i, int(i in good), int(i in toxic)) for i in [*range(60), 0]] + [(None, 1, 1), (61, None, None)], "doc_id long, quality int, toxic int")
     source, state = str(tmp_path / "docs"), str(tmp_path / "audit")
+    one_file = str(tmp_path / "one.parquet")
+    pd.DataFrame({"doc_id": [1, 2], "text": ["a", "a"], "lang": ["en", "en"]}).to_parquet(one_file)
+    assert {r.kept for r in audit_filters(spark, one_file, labels).collect()} == {0}
     third = len(rows) // 3
     for first, last, step in ((third, 2 * third, 3), (0, third, 1), (2 * third, len(rows), 2)):
         part = spark.createDataFrame([(*r, "x", "y") for r in rows[first:last]], SCHEMA)

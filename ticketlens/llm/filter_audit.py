@@ -154,7 +154,9 @@ def count_failures(
         spark, lambda: spark.createDataFrame([(table.count() // TEXTS_PER_GROUP + 1,)], "groups long"), f"{path}/groups", 1, ["groups"]
     ).first()[0]
     files = -(-len(table.inputFiles()) // batches)
-    stream = _stateful_session(spark).readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, files)).parquet(source)
+    # As a pattern, the path may also name a single file, which streams refuse otherwise.
+    named = source.rstrip("/")
+    stream = _stateful_session(spark).readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, files)).parquet(f"{named[:-1]}[{named[-1]}]")
     rows = stream.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
         F.col(text_col).alias("text"),
