@@ -142,6 +142,8 @@ def _stateful_session(spark: SparkSession) -> SparkSession:
     session.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     session.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
     session.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    # Otherwise every part of the state takes some megabytes of disk in advance.
+    session.conf.set(f"{store}.rocksdb.allowFAllocate", "false")
     return session
 
 
