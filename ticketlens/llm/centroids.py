@@ -117,15 +117,16 @@ def rescan(heaps: Heaps, points: np.ndarray, centers: np.ndarray, drift: np.ndar
 
 
 def assign_round(batches: Iterator[pa.RecordBatch], schema: pa.Schema, centers: np.ndarray, drift: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """New heaps of every block, then one row with what the task's blocks moved between clusters."""
-    moved, scanned = np.zeros((len(centers), centers.shape[1] + 1), np.int64), 0
+    """New heaps of every block, then a row per cluster with what entered and left it in this task."""
+    moved = np.zeros((len(centers), centers.shape[1] + 1), np.int64)
     for batch in batches:
         for row in batch.to_pylist():
             points = np.frombuffer(row["points"], "<i4").reshape(-1, centers.shape[1]).astype(np.int64)
             heaps = Heaps(len(centers), row["sizes"], row["expiries"], row["members"])
-            scanned += rescan(heaps, points, centers, drift, row["sizes"] is None, moved)
+            rescan(heaps, points, centers, drift, row["sizes"] is None, moved)
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (row["block"], *heaps.columns(), None, None)))], schema=schema)
-    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (None, None, None, None, moved.ravel().tolist(), scanned)))], schema=schema)
+    changed = np.flatnonzero(moved.any(1)).tolist()
+    yield pa.RecordBatch.from_pylist([{"cluster": c, "moved": moved[c].tolist()} for c in changed], schema=schema)
 
 
 def final_distances(batches: Iterator[pa.RecordBatch], schema: pa.Schema, centers: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -188,13 +189,13 @@ def cluster_vectors(
     for step in range(rounds + 1 if len(centers) else 0):
         joined = blocks.drop("ids").join(heaps.hint("shuffle_hash"), "block", "left")
         task = partial(assign_round, centers=centers, drift=drift)
-        done = stored(spark, _in_arrow(joined, task, f"{heap_columns}, moved array<long>, scanned long"), f"{path}/{step}")
-        heaps = done.where("block is not null").drop("moved", "scanned")
+        done = stored(spark, _in_arrow(joined, task, f"{heap_columns}, cluster int, moved array<long>"), f"{path}/{step}")
+        heaps = done.where("block is not null").drop("cluster", "moved")
         if step == rounds:
             break
-        moved = done.where("block is null").select(F.posexplode("moved").alias("place", "value")).groupBy("place")
-        for place, value in moved.agg(F.sum(F.col("value").cast("decimal(38,0)"))).collect():
-            sums[place // (dims + 1)][place % (dims + 1)] += int(value)
+        changes = done.where("block is null").groupBy("cluster")
+        for row in changes.agg(*(F.sum(F.col("moved")[i].cast("decimal(38,0)")) for i in range(dims + 1))).collect():
+            sums[row[0]] = [x + int(change) for x, change in zip(sums[row[0]], row[1:])]
         means = [[x // s[-1] for x in s[:-1]] if s[-1] else c for s, c in zip(sums, centers.tolist())]
         shift = np.sqrt((np.subtract(means, centers).astype(np.float64) ** 2).sum(1)) * (1 + _MARGIN)
         others = [max(np.delete(shift, c), default=0.0) for c in range(len(shift))]
