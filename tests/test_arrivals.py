@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_model_jobs import writable_copy
 from ticketlens.operators.classify import classify
 from ticketlens.operators.evaluate import classification_metrics, metrics_by_group
 from ticketlens.operators.features import with_bucket_counts
@@ -28,6 +29,17 @@ def test_raw_text_scores_equal_prepared_ones(spark, sf0001):
     assert found.count() > 0 and found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
 
 
+def test_saved_text_classifier_keeps_its_word_lists(spark, sf0001, tmp_path):
+    def scores():
+        return sorted(tuple(r) for r in arrivals.score_raw_text(spark, folder).collect())
+
+    folder = writable_copy(sf0001, tmp_path)
+    before = scores()
+    for table in ("stop_terms", "lemma_pairs", "label_map"):
+        TB.read_table(spark, sf0001, table).limit(0).write.mode("overwrite").parquet(TB.table_path(folder, table))
+    assert scores() == before
+
+
 def test_every_arrival_has_a_forecast(spark, sf0001):
     times = {(r.source_file, r.line_no): r.created_date for r in arrivals.arrived_requests(spark, sf0001).collect()}
     found = arrivals.forecast_hours(spark, sf0001).collect()

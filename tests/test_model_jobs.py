@@ -1,15 +1,27 @@
 """Jobs that fit or reuse models, run over a whole small data folder."""
 
+import os
 import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticketlens.operators.embed import hashing_encoder
 from ticketlens.plans import models, vectors
 from ticketlens.plans import tables as TB
 
 
+def writable_copy(source, tmp_path):
+    """The tables of a folder whose files may be read-only, in a folder that can be changed."""
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for table in os.listdir(source):
+        if os.path.isfile(os.path.join(source, table)):
+            shutil.copyfile(os.path.join(source, table), folder / table)
+    return str(folder)
+
+
 def test_weight_tables_score_like_the_classifier(spark, sf0001):
     def rows(df):
         return sorted((r.unique_key or "", r.predicted_category, round(r.confidence, 8)) for r in df.collect())
@@ -44,10 +56,23 @@ def test_every_text_that_is_not_blank_has_a_unit_vector(spark, sf0001):
 
 
 def test_new_input_is_not_answered_from_old_results(spark, sf0001, tmp_path):
-    folder = str(tmp_path / "data")
-    shutil.copytree(sf0001, folder)
+    folder = writable_copy(sf0001, tmp_path)
     before = models.models_dir(spark, folder)
     assert models.models_dir(spark, folder) == before
-    feed = TB.read_table(spark, sf0001, "requests_current")
-    feed.limit(5).write.parquet(f"{folder}/requests_more.parquet")
+    feed = TB.read_table(spark, sf0001, "requests_current").limit(5)
+    feed.write.parquet(f"{folder}/unrelated.parquet")
+    assert models.models_dir(spark, folder) == before
+    feed.write.mode("overwrite").parquet(f"{folder}/requests_current.parquet")
     assert models.models_dir(spark, folder) != before
+
+
+def test_stored_sentence_vectors_carry_the_label_of_their_own_text(spark, sf0001, tmp_path):
+    folder = writable_copy(sf0001, tmp_path)
+    feed = TB.read_table(spark, sf0001, "requests_current")
+    row = feed.join(TB.read_table(spark, sf0001, "text_vectors").select("unique_key", "problem_detail"), ["unique_key", "problem_detail"]).first()
+    # Made up: the same key again with another text and a label that sorts first.
+    other = feed.where(feed.unique_key == row.unique_key).limit(1).withColumns({"problem_detail": F.lit("another text"), "problem": F.lit("AAA")})
+    feed.unionByName(other).write.mode("overwrite").parquet(f"{folder}/requests_current.parquet")
+    labels = vectors._label_per_text(spark, folder).where(F.col("unique_key") == row.unique_key).collect()
+    assert {r.problem_detail: r.label_canonical for r in labels}["another text"] == "AAA"
+    assert all(r.label_canonical != "AAA" for r in labels if r.problem_detail == row.problem_detail)

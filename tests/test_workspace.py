@@ -4,9 +4,10 @@ from ticketlens import workspace as W
 
 
 def test_dataset_dir_is_stable_and_per_source(spark):
-    a = W.dataset_dir(spark, "/data/sf1/")
-    assert a == W.dataset_dir(spark, "/data/sf1")
-    assert a != W.dataset_dir(spark, "/data/sf2")
+    a = W.dataset_dir(spark, "/data/sf1/", ["a", "b"])
+    assert a == W.dataset_dir(spark, "/data/sf1", ["b", "a"])
+    assert a != W.dataset_dir(spark, "/data/sf2", ["a", "b"])
+    assert a != W.dataset_dir(spark, "/data/sf1", ["a"])
     assert a.startswith(W.work_dir(spark))
 
 

@@ -28,8 +28,12 @@ def arrived_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def text_classifier(spark: SparkSession, source: str) -> PipelineModel:
-    """The classifier with its text preparation as one saved model."""
-    path = f"{M.models_dir(spark, source)}/text_classifier"
+    """The classifier with its text preparation as one saved model.
+
+    It is tied to the request feeds alone: once saved, it keeps the word lists it was
+    trained with, whatever becomes of their tables.
+    """
+    path = f"{dataset_dir(spark, source, TB.FEEDS)}/text_classifier"
     with build_lock(path):
         if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
             _, stops, lemmas = TB.lookups(spark, source)
@@ -75,7 +79,7 @@ def refresh_corpus(spark: SparkSession, source: str) -> DataFrame:
     """The corpus with every arrived request that it lacked, stored beside the original."""
     corpus = TB.corpus(spark, source)
     return materialize(
-        spark, lambda: corpus.unionByName(new_corpus_rows(spark, source)), f"{dataset_dir(spark, source)}/grown_corpus",
+        spark, lambda: corpus.unionByName(new_corpus_rows(spark, source)), f"{TB.derived_dir(spark, source, 'request_stream')}/grown_corpus",
         min_rows=corpus.count(), required_cols=P.CORPUS_COLUMNS,
     )
 

@@ -26,18 +26,18 @@ from ticketlens.operators.sampling import stratified_split as _stratified_split
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import write_json
 from ticketlens.sources.store import read_stored, stored, write_table
-from ticketlens.workspace import build_lock, dataset_dir, fresh_dir, path_exists
+from ticketlens.workspace import build_lock, fresh_dir, path_exists
 
 CLASSIFIER_FEATURES = 16384
 REGRESSOR_FEATURES = 4096
 
 
 def models_dir(spark: SparkSession, source: str) -> str:
-    return f"{dataset_dir(spark, source)}/models"
+    return f"{TB.derived_dir(spark, source)}/models"
 
 
 def reports_dir(spark: SparkSession, source: str) -> str:
-    return f"{dataset_dir(spark, source)}/reports"
+    return f"{TB.derived_dir(spark, source)}/reports"
 
 
 def _saved(spark: SparkSession, path: str) -> bool:

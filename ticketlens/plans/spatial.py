@@ -13,7 +13,7 @@ from ticketlens.plans import tables as TB
 from ticketlens.sources.districts import district_vertices
 from ticketlens.sources.reports import write_json
 from ticketlens.sources.store import stored
-from ticketlens.workspace import dataset_dir, fresh_dir
+from ticketlens.workspace import fresh_dir
 
 
 def read_districts(spark: SparkSession, source: str) -> DataFrame:
@@ -44,7 +44,7 @@ def area_fingerprints(spark: SparkSession, source: str) -> DataFrame:
         by_district.select(F.lit("district").alias("level"), "*")
     )
     out = stored(spark, out.select("level", "grp", "rnk", "term", "tf", "lift"), fresh_dir(spark, "fingerprints"))
-    reports = f"{dataset_dir(spark, source)}/reports"
+    reports = f"{TB.derived_dir(spark, source, 'districts')}/reports"
     write_json(out.where(F.col("level") == "area"), f"{reports}/area_fingerprints")
     write_json(out.where(F.col("level") == "district"), f"{reports}/district_fingerprints")
     return out

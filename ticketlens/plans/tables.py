@@ -18,6 +18,10 @@ from ticketlens.sources.feeds import read_strings
 from ticketlens.sources.store import materialize, write_by_year
 from ticketlens.workspace import dataset_dir
 
+FEEDS = ("requests_current", "requests_legacy")
+# The corpus, and all that is learnt from it, also depends on these lists.
+WORD_TABLES = ("label_map", "stop_terms", "lemma_pairs")
+
 
 def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -27,9 +31,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source, name))
 
 
+def derived_dir(spark: SparkSession, source: str, *more: str) -> str:
+    """Folder for what follows from the corpus and ``more`` tables."""
+    return dataset_dir(spark, source, (*FEEDS, *WORD_TABLES, *more))
+
+
 def feed_rows(spark: SparkSession, source: str) -> int:
     """Rows of both feeds (a metadata count)."""
-    return sum(read_table(spark, source, n).count() for n in ("requests_current", "requests_legacy"))
+    return sum(read_table(spark, source, n).count() for n in FEEDS)
 
 
 def harmonized_feeds(spark: SparkSession, source: str) -> DataFrame:
@@ -41,7 +50,7 @@ def harmonized_feeds(spark: SparkSession, source: str) -> DataFrame:
 
 def requests(spark: SparkSession, source: str) -> DataFrame:
     """The stored request table, partitioned by year; built when missing or short."""
-    path = f"{dataset_dir(spark, source)}/requests"
+    path = f"{dataset_dir(spark, source, FEEDS)}/requests"
     return materialize(
         spark,
         lambda: P.with_year(harmonized_feeds(spark, source)),
@@ -63,7 +72,7 @@ def lookups(spark: SparkSession, source: str) -> tuple[dict, list, dict]:
 
 def corpus(spark: SparkSession, source: str) -> DataFrame:
     """The stored corpus: canonical label and token list for every request."""
-    path = f"{dataset_dir(spark, source)}/corpus"
+    path = f"{derived_dir(spark, source)}/corpus"
 
     def build() -> DataFrame:
         mapping, stops, lemmas = lookups(spark, source)

@@ -13,16 +13,17 @@ from ticketlens.operators import prepare as P
 from ticketlens.operators import topics as TP
 from ticketlens.operators.similarity import similar_requests as _similar
 from ticketlens.plans import tables as TB
+from ticketlens.sources.feeds import read_strings
 from ticketlens.sources.reports import write_json
 from ticketlens.sources.store import read_stored, stored, write_table
-from ticketlens.workspace import build_lock, dataset_dir, fresh_dir, path_exists
+from ticketlens.workspace import build_lock, fresh_dir, path_exists
 
 KS = (5, 10, 15, 20, 25, 30)
 SYNONYM_PROBES = ("leak", "rat", "music", "hydrant", "graffiti", "zzzq")
 
 
 def _dir(spark: SparkSession, source: str, name: str) -> str:
-    return f"{dataset_dir(spark, source)}/{name}"
+    return f"{TB.derived_dir(spark, source, 'text_vectors')}/{name}"
 
 
 def _saved(spark: SparkSession, path: str) -> bool:
@@ -124,9 +125,11 @@ def sweep_k(spark: SparkSession, source: str) -> DataFrame:
     return table
 
 
-def _label_per_key(spark: SparkSession, source: str) -> DataFrame:
-    """One canonical label per request key (the smallest when a key has several)."""
-    return TB.corpus(spark, source).groupBy("unique_key").agg(F.min("label_canonical").alias("label_canonical"))
+def _label_per_text(spark: SparkSession, source: str) -> DataFrame:
+    """One canonical label per key and text of the current feed (the smallest of several)."""
+    rows = P.normalize_columns(read_strings(spark, TB.table_path(source, "requests_current")))
+    labelled = P.canonical_label(rows, TB.lookups(spark, source)[0])
+    return labelled.groupBy("unique_key", "problem_detail").agg(F.min("label_canonical").alias("label_canonical"))
 
 
 def sentence_cluster_run(spark: SparkSession, source: str) -> DataFrame:
@@ -140,7 +143,7 @@ def sentence_cluster_run(spark: SparkSession, source: str) -> DataFrame:
     assigned = K.assign_clusters(model, K.as_vector(vecs, "embedding")).select(
         "unique_key", "problem_detail", "embedding", "cluster"
     )
-    stored = assigned.join(_label_per_key(spark, source), "unique_key", "left")
+    stored = assigned.join(_label_per_text(spark, source), ["unique_key", "problem_detail"], "left")
     write_table(stored, _dir(spark, source, "tables/sentence_vectors"))
     saved = read_stored(spark, _dir(spark, source, "tables/sentence_vectors"))
     write_json(K.cluster_top_labels(saved), _dir(spark, source, "reports/sentence_cluster_labels"))

@@ -13,6 +13,7 @@ import tempfile
 import threading
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -57,22 +58,24 @@ def source_key(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def _input_state(spark: SparkSession, source: str) -> str:
-    """Names, sizes and times of the input tables; another text once any is rewritten."""
-    fs, path = _fs_path(spark, source)
-    if not fs.exists(path):
-        return ""
-    tables = [(s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength()) for s in fs.listStatus(path)]
-    return repr(sorted(tables))
+def _input_state(spark: SparkSession, source: str, tables: Sequence[str]) -> str:
+    """Sizes and times of the named input tables; another text once any is rewritten."""
+    state = []
+    for name in sorted(tables):
+        fs, path = _fs_path(spark, f"{source}/{name}.parquet")
+        if fs.exists(path):
+            state.append((name, fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
+    return repr(state)
 
 
-def dataset_dir(spark: SparkSession, source: str) -> str:
-    """Folder for the tables and models derived from one input folder.
+def dataset_dir(spark: SparkSession, source: str, tables: Sequence[str]) -> str:
+    """Folder for what is derived from the named tables of one input folder.
 
-    New or corrected input tables give another folder, so nothing stale is reused.
+    New or corrected tables give another folder, so nothing stale is reused; changes
+    to the folder's other tables leave it as it is.
     """
     name = os.path.basename(os.path.normpath(source)) or "data"
-    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source), _input_state(spark, source), STORE_VERSION)}"
+    return f"{work_dir(spark)}/{name}-{source_key(os.path.abspath(source), ','.join(sorted(tables)), _input_state(spark, source, tables), STORE_VERSION)}"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
