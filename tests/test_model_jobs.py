@@ -1,13 +1,14 @@
 """Jobs that fit or reuse models, run over a whole small data folder."""
 
 import os
+import re
 import shutil
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.operators.embed import hashing_encoder
 from ticketlens.plans import models, vectors
 from ticketlens.plans import tables as TB
 
@@ -48,11 +49,36 @@ def test_topic_mixtures_sum_to_one(spark, sf0001):
         assert len(row.topics) == 25 and sum(row.topics) == pytest.approx(1.0)
 
 
-def test_every_text_that_is_not_blank_has_a_unit_vector(spark, sf0001):
+def test_every_text_with_letters_has_a_unit_vector(spark, sf0001):
     found = vectors.embed_texts(spark, sf0001)
     assert found.count() == vectors.P.filter_text_length(TB.corpus(spark, sf0001), 1).count()
-    assert all(np.linalg.norm(r.embedding) == pytest.approx(1.0, abs=1e-5) for r in found.limit(200).collect())
-    assert np.abs(hashing_encoder(16, ["the"])(["the", "123"])).sum(axis=1).all()
+    for r in found.collect():
+        if r.embedding is None:
+            assert not re.search("[a-z]", r.problem_detail.lower())
+        else:
+            assert np.linalg.norm(r.embedding) == pytest.approx(1.0, abs=1e-5)
+
+
+def test_search_equals_brute_force(spark, sf0001):
+    encode = vectors.text_encoder(spark, sf0001)
+
+    def unit(text):
+        vector = encode([text])[0]
+        return vector / np.linalg.norm(vector)
+
+    texts = {}
+    for r in TB.corpus(spark, sf0001).collect():
+        text = " ".join(re.findall("[a-z]+", (r.problem_detail or "").lower()))
+        if text and encode([text]).any():
+            texts.setdefault(text, []).append(r.label_canonical)
+    found = {(r.probe_id, r.rnk): r for r in vectors.search_requests(spark, sf0001).collect()}
+    for probe in TB.read_table(spark, sf0001, "probe_vectors").collect():
+        asked = unit(probe.phrase)
+        best = sorted((-round(float((unit(t) * asked).sum()), 6), t) for t in texts)[:3]
+        for rank, (score, text) in enumerate(best, 1):
+            r, labels = found[probe.probe_id, rank], Counter(x for x in texts[text] if x is not None)
+            label = min(labels, key=lambda x: (-labels[x], x.encode()), default=None)
+            assert (r.text, r.requests, r.label_canonical, r.score) == (text, len(texts[text]), label, pytest.approx(-score, abs=1e-6))
 
 
 def test_new_input_is_not_answered_from_old_results(spark, sf0001, tmp_path):

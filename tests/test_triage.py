@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.operators.embed import embed_text, hashing_encoder, synonyms
+from ticketlens.operators.embed import embed_text, piece_encoder, synonyms
+from ticketlens.operators import similarity
 from ticketlens.operators.similarity import similar_requests
 from ticketlens.operators.topics import topic_share
 from ticketlens.operators.triage import speed_class
@@ -28,11 +30,36 @@ def test_synonyms_exclude_self_and_unknown(spark):
     assert [(r.probe, r.rnk, r.word) for r in out] == [("leak", 1, "drip"), ("leak", 2, "mouse")]
 
 
+def test_probes_beyond_one_block_find_the_best_rows(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PROBE_BLOCK", 3)
+    monkeypatch.setattr(similarity, "ROW_BLOCK", 16)
+    rng = np.random.default_rng(2)
+    stored, asked = rng.integers(-3, 4, (150, 4)), rng.integers(-3, 4, (8, 4))
+    rows = [(f"k{i % 70}" if i % 9 else None, f"t{i % 5}", v.tolist()) for i, v in enumerate(stored)]
+    odd = [("k", "null vector", None), ("k", "short", [1]), ("k", "null value", [1, None, 1, 1])]
+    vecs = spark.createDataFrame(rows + odd, "unique_key string, problem_detail string, embedding array<int>").repartition(3)
+    probes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "probe_id int, embedding array<int>")
+    found = sorted((r.probe_id, r.rnk, r.unique_key or "", r.problem_detail, r.score) for r in similar_requests(vecs, probes, 5).collect())
+    expected = []
+    for i, probe in enumerate(asked):
+        best = sorted((-float(np.dot(probe, v)), k or "", t) for k, t, v in rows)[:5]
+        expected += [(i, rank, k, t, -score) for rank, (score, k, t) in enumerate(best, 1)]
+    assert found == expected
+    assert similar_requests(vecs, probes.limit(0), 5).count() == 0
+
+
+def test_words_are_cut_into_the_longest_pieces(spark):
+    pieces = {"leak": [1.0, 0.0], "lea": [9.0, 9.0], "##s": [0.0, 1.0], "a": [2.0, 2.0], "x": [5.0, 5.0]}
+    encode = piece_encoder(spark.createDataFrame(list(pieces.items()), "piece string, embedding array<float>"))
+    found = encode(["Leaks, leak!", "xs xq a", "123", "leas"])
+    assert found.tolist() == [[2.0, 1.0], [7.0, 8.0], [0.0, 0.0], [9.0, 10.0]]
+
+
 def test_embed_text_unit_length(spark):
-    df = spark.createDataFrame([("1", "water leak"), ("2", "water leak"), ("3", None)], "unique_key string, problem_detail string")
-    out = {r.unique_key: r.embedding for r in embed_text(df, hashing_encoder(16), dim=16).collect()}
-    assert out["1"] == out["2"] and out["3"] is None
-    assert sum(v * v for v in out["1"]) == pytest.approx(1.0, abs=1e-5)
+    df = spark.createDataFrame([("1", "water leak"), ("2", "water leak"), ("3", None), ("4", "?")], "unique_key string, problem_detail string")
+    pieces = spark.createDataFrame([("water", [3.0, 0.0]), ("leak", [0.0, 4.0])], "piece string, embedding array<float>")
+    out = {r.unique_key: r.embedding for r in embed_text(df, piece_encoder(pieces), dim=2).collect()}
+    assert out["1"] == out["2"] == pytest.approx([0.6, 0.8]) and out["3"] is out["4"] is None
 
 
 def test_topic_share_is_total_mass(spark):

@@ -15,7 +15,7 @@ from ticketlens.operators.similarity import similar_requests as _similar
 from ticketlens.plans import tables as TB
 from ticketlens.sources.feeds import read_strings
 from ticketlens.sources.reports import write_json
-from ticketlens.sources.store import read_stored, stored, write_table
+from ticketlens.sources.store import materialize, read_stored, stored, write_table
 from ticketlens.workspace import build_lock, fresh_dir, path_exists
 
 KS = (5, 10, 15, 20, 25, 30)
@@ -102,17 +102,42 @@ def word_vector_run(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- sentence vectors
 
 
+def text_encoder(spark: SparkSession, source: str) -> EM.Encoder:
+    """The pretrained encoder stored as a table of word pieces."""
+    return EM.piece_encoder(TB.read_table(spark, source, "encoder_pieces"))
+
+
 def embed_texts(spark: SparkSession, source: str) -> DataFrame:
-    """Unit-length 384-d vectors of every request text that is not blank.
+    """Unit-length 384-d vectors of every request text that is not blank; null for texts without letters."""
+    rows = P.filter_text_length(TB.corpus(spark, source), 1)
+    return EM.embed_text(rows, text_encoder(spark, source)).select("unique_key", "label_canonical", "problem_detail", "embedding")
+
 
-    The encoder here is the built-in hashing encoder; a pretrained one can be
-    passed to ``ticketlens.operators.embed.embed_text`` instead.
+def text_index(spark: SparkSession, source: str) -> DataFrame:
+    """The stored vector, number of requests and most frequent category of each request text.
+
+    Texts count as one when their words (runs of a-z) are the same.
     """
-    rows = P.filter_text_length(TB.corpus(spark, source), 1)
-    _, stops, _ = TB.lookups(spark, source)
-    return EM.embed_text(rows, EM.hashing_encoder(384, stops)).select(
-        "unique_key", "label_canonical", "problem_detail", "embedding"
-    )
+
+    def build() -> DataFrame:
+        text = F.array_join(F.regexp_extract_all(F.lower("problem_detail"), F.lit("([a-z]+)")), " ")
+        counts = TB.corpus(spark, source).groupBy(text.alias("text"), "label_canonical").agg(F.count("*").alias("n"))
+        label = F.when(F.col("label_canonical").isNotNull(), F.struct(-F.col("n"), "label_canonical"))
+        texts = counts.where("text <> ''").groupBy("text").agg(
+            F.sum("n").alias("requests"), F.min(label)["label_canonical"].alias("label_canonical")
+        )
+        return EM.embed_text(texts, text_encoder(spark, source), "text", element="double").where("embedding is not null")
+
+    path = f"{TB.derived_dir(spark, source, 'encoder_pieces')}/tables/text_index"
+    return materialize(spark, build, path, 0, ["text", "requests", "label_canonical", "embedding"])
+
+
+def search_requests(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """The k request texts nearest in meaning to each phrase of ``probe_vectors``."""
+    phrases = TB.read_table(spark, source, "probe_vectors").select("probe_id", "phrase")
+    asked = EM.embed_text(phrases, text_encoder(spark, source), "phrase", element="double")
+    index = text_index(spark, source)
+    return _similar(index, asked, k, keep_cols=("text", "requests", "label_canonical"), decimals=6)
 
 
 def text_vectors(spark: SparkSession, source: str) -> DataFrame:
