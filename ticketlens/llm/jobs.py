@@ -71,8 +71,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur again."""
-    return passage_dedup.remove_repeated_passages(spark, _table(spark, folder, "documents"), with_kept=False)
+    """What is left of every document without passages of 400 bytes that occur again.
+
+    The remaining text has a replacement character where a passage cut a character.
+    """
+    left = passage_dedup.remove_repeated_passages(spark, _table(spark, folder, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
