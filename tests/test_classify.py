@@ -1,8 +1,10 @@
+import random
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from ticketlens.operators import classify as C
@@ -25,6 +27,23 @@ def model(spark):
     return C.train_classifier(train_rows(spark), num_features=64, min_doc_freq=1, reg_param=0.01, max_iter=30)
 
 
+def test_weighted_fit_equals_a_fit_on_every_row(spark):
+    rng = random.Random(3)
+    texts = [(label, rng.sample(WORDS[label] + WORDS["A"] + ["common"], 3)) for label in "AABBBC" for _ in range(6)]
+    rows = [t for t in texts for _ in range(rng.choice([1, 2, 3, 40]))]
+    train = spark.createDataFrame(rows, "label_canonical string, tokens array<string>")
+    found = C.train_classifier(train, num_features=64, min_doc_freq=3, reg_param=0.05, max_iter=300)
+    order = {label: float(i) for i, label in enumerate(C.model_labels(found))}
+    assert list(order) == sorted(order, key=lambda x: (-sum(label == x for label, _ in rows), x))
+    coded = spark.createDataFrame([(order[label], words) for label, words in rows], "label double, tokens array<string>")
+    plain = Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=64), IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=3),
+        LogisticRegression(featuresCol="_tfidf", labelCol="label", family="multinomial", regParam=0.05, elasticNetParam=0.0, maxIter=300),
+    ]).fit(coded)
+    assert found.stages[1].idf.toArray() == pytest.approx(plain.stages[1].idf.toArray())
+    assert found.stages[2].coefficientMatrix.toArray() == pytest.approx(plain.stages[2].coefficientMatrix.toArray(), abs=1e-3)
+
+
 def test_buckets_match_hashing_tf(spark):
     terms = ["leak", "rat", "music", "ab", "café", "x", "", "naïve straße"]
     df = spark.createDataFrame([(t, [t, t, "other"]) for t in terms] + [("none", None)], "unique_key string, w array<string>")

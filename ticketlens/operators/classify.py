@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.functions.partitioning import spread_for_training
 from ticketlens.functions.text import canonical_expr, tokens_expr
-from ticketlens.operators.features import label_index, with_bucket_counts
+from ticketlens.operators.features import with_bucket_counts
+
+# Every partition returns a whole gradient per iteration, which small ones are not worth.
+ROWS_PER_PARTITION = 10_000
 
 
 def train_classifier(
@@ -35,28 +37,38 @@ def train_classifier(
 
     Labels are coded by falling frequency over the training rows; the fitted
     model ends with a stage turning the predicted code back into its label.
+    Request texts repeat a lot, so the iterations pass over the distinct rows, each
+    weighing as much as its copies together.
     """
-    codes = label_index(train, label_col)
-    labels = [r[label_col] for r in codes.orderBy("label_index").collect()]
-    rows = train.join(codes.select(label_col, F.col("label_index").cast("double").alias("_label_idx")), label_col)
-    stages = [
-        HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=min_doc_freq),
-        LogisticRegression(
-            featuresCol="_tfidf",
-            labelCol="_label_idx",
-            family="multinomial",
-            regParam=reg_param,
-            elasticNetParam=0.0,
-            maxIter=max_iter,
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-    ]
-    rows = spread_for_training(rows).persist()
+    distinct = train.where(F.col(label_col).isNotNull()).groupBy(label_col, tokens_col).agg(F.count("*").alias("_copies")).persist()
     try:
-        return Pipeline(stages=stages).fit(rows)
+        counts = distinct.groupBy(label_col).agg(F.sum("_copies").alias("n"), F.count("*").alias("rows")).orderBy(F.desc("n"), label_col).collect()
+        labels = [r[0] for r in counts]
+        coded = T.StructType([distinct.schema[label_col], T.StructField("_label_idx", T.DoubleType())])
+        codes = train.sparkSession.createDataFrame([(label, float(i)) for i, label in enumerate(labels)], coded)
+        term_counts = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features)
+        hashed = term_counts.transform(distinct.join(F.broadcast(codes), label_col))
+        # Document frequencies count every copy.
+        single = hashed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=min_doc_freq).fit(single)
+        regression = LogisticRegression(
+            featuresCol="_tfidf", labelCol="_label_idx", weightCol="_copies", family="multinomial",
+            regParam=reg_param * _variance_ratio(distinct), elasticNetParam=0.0, maxIter=max_iter,
+        ).fit(idf.transform(hashed).coalesce(sum(r["rows"] for r in counts) // ROWS_PER_PARTITION + 1))
     finally:
-        rows.unpersist()
+        distinct.unpersist()
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+    return PipelineModel([term_counts, idf, regression, names])
+
+
+def _variance_ratio(distinct: DataFrame) -> float:
+    """Variance of the single rows' features over that which the weighted rows report.
+
+    The penalty applies to features scaled by their deviation. For weights w it divides
+    by sum(w) - sum(w^2) / sum(w), for single rows by their number less one.
+    """
+    rows, squares = distinct.agg(F.sum("_copies"), F.sum(F.col("_copies").cast("double") ** 2)).first()
+    return (rows - squares / rows) / (rows - 1) if rows and rows > 1 and squares < rows * rows else 1.0
 
 
 def model_labels(model: PipelineModel) -> list[str]:
