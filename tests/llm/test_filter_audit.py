@@ -60,7 +60,7 @@ def test_report_equals_brute_force_also_when_smaller_ids_arrive_later(spark, tmp
     source, state = str(tmp_path / "docs"), str(tmp_path / "audit")
     one_file = str(tmp_path / "one.parquet")
     pd.DataFrame({"doc_id": [1, 2], "text": ["a", "a"], "lang": ["en", "en"]}).to_parquet(one_file)
-    assert {r.kept for r in audit_filters(spark, one_file, labels).collect()} == {0}
+    assert as_dict(audit_filters(spark, one_file, labels)) == expected([(1, "a", "en"), (2, "a", "en")], good, toxic)
     third = len(rows) // 3
     for first, last, step in ((third, 2 * third, 3), (0, third, 1), (2 * third, len(rows), 2)):
         part = spark.createDataFrame([(*r, "x", "y") for r in rows[first:last]], SCHEMA)
