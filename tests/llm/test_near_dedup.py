@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tests.llm.texts import documents, varied_texts
 from ticketlens.llm import text_blocks
-from ticketlens.llm.near_dedup import near_duplicates
+from ticketlens.llm.near_dedup import _possible_pairs, near_duplicates
 
 
 def shingles(text):
@@ -58,6 +58,15 @@ def test_large_bucket_of_unlike_edits(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: c for i, (_, c) in brute_components(texts, 85).items()}
 
 
+def test_members_of_one_component_are_not_compared(spark):
+    # 5,000 sets of one component and an outsider share two shingles; all pairs would be 25 million each.
+    members = spark.range(1, 5001).selectExpr("id", "1L as part")
+    rows = members.union(spark.createDataFrame([(0, 0)], "id long, part long"))
+    rare = rows.selectExpr("id", "part", "2L as n", "explode(array(7L, 8L)) as shingle").selectExpr("*", "int(shingle - 6) as place")
+    pairs = _possible_pairs(rare, 80).distinct()
+    assert pairs.where("a = 0").count() == pairs.count() == 5000
+
+
 def test_empty_table_repeated_ids_and_clashing_columns(spark):
     assert near_duplicates(spark, documents(spark, [])).count() == 0
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (None, "a b c d e f", None), (2, "A b c d e f", "k")]

@@ -147,11 +147,17 @@ def _rare_shingles(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame
 
 
 def _possible_pairs(rare: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in different components whose first shared shingle allows a link."""
+    """Pairs (a, b) in different components whose first shared shingle allows a link.
+
+    Components meet first, so members of one component never do, however many share a shingle.
+    """
+    parts = rare.select("shingle", "part").distinct()
+    meet = parts.join(parts.withColumnRenamed("part", "other"), "shingle").where("part < other")
     other = rare.select("shingle", F.col("id").alias("b"), F.col("part").alias("other"), F.col("n").alias("m"), F.col("place").alias("spot"))
     overlap = f"ceil({percent} * (n + m) / {100 + percent})"
-    possible = f"a < b and part <> other and 1 + least(n - place, m - spot) >= {overlap} and least(n, m) >= {overlap}"
-    return rare.withColumnRenamed("id", "a").join(other, "shingle").where(possible).select("a", "b")
+    possible = f"1 + least(n - place, m - spot) >= {overlap} and least(n, m) >= {overlap}"
+    met = rare.withColumnRenamed("id", "a").join(meet, ["shingle", "part"]).join(other, ["shingle", "other"]).where(possible)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(
