@@ -9,9 +9,10 @@ from tests.llm.texts import documents, varied_texts, words
 from ticketlens.llm import fingerprints as FP
 
 
-@pytest.mark.parametrize("rows_per_range", [3, 4096])
-def test_edited_texts_follow_the_order_of_ids(spark, monkeypatch, rows_per_range):
+@pytest.mark.parametrize("rows_per_range, ranges", [(3, 1000), (3, 2), (4096, 1000)])
+def test_edited_texts_follow_the_order_of_ids(spark, monkeypatch, rows_per_range, ranges):
     monkeypatch.setattr(FP, "ROWS_PER_RANGE", rows_per_range)
+    monkeypatch.setattr(FP, "MAX_RANGES", ranges)
     texts = varied_texts(12, 20)
     found = {r.doc_id: r for r in FP.fingerprint_edits(spark, documents(spark, texts)).collect()}
     assert len(found) == len(texts)

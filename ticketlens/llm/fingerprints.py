@@ -16,6 +16,8 @@ SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 # Rows per range of ids in which documents are put in order.
 ROWS_PER_RANGE = 4096
+# Ranges whose borders the driver holds; beyond it ranges grow, and their rows spill to disk.
+MAX_RANGES = 1 << 16
 _LAST = (1 << 63) - 1
 
 
@@ -74,9 +76,9 @@ def as_text(a: Column) -> Column:
 
 
 def _ranges(ids: DataFrame) -> list[int]:
-    """The smallest ids of ranges of about ROWS_PER_RANGE rows."""
+    """The smallest ids of ranges of about ROWS_PER_RANGE rows, MAX_RANGES at most."""
     rows, least = ids.agg(F.count("*"), F.min("order")).first()
-    parts = rows // ROWS_PER_RANGE + 1
+    parts = min(rows // ROWS_PER_RANGE + 1, MAX_RANGES)
     cuts = ids.approxQuantile("order", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     if not cuts:
         return [least] if rows else []
