@@ -42,6 +42,16 @@ def test_regressors_are_compared_with_the_baseline(spark, sf0001):
     assert len(hours) == TB.regression_rows(spark, sf0001).count() and all(np.isfinite(hours))
 
 
+def test_regressors_share_one_stored_split(spark, sf0001):
+    train, test = models.regressor_split(spark, sf0001)
+    rows = TB.regression_rows(spark, sf0001)
+    assert train.columns == rows.columns
+    both = train.union(test)
+    assert both.exceptAll(rows).isEmpty() and rows.exceptAll(both).isEmpty()
+    again, _ = models.regressor_split(spark, sf0001)
+    assert "regressor_rows" in again.inputFiles()[0] and again.inputFiles() == train.inputFiles()
+
+
 def test_topic_mixtures_sum_to_one(spark, sf0001):
     model, terms = vectors.topic_model(spark, sf0001)
     rows = spark.createDataFrame([("a", [terms[0]]), ("b", ["notaterm"]), ("c", [])], "unique_key string, tokens array<string>")

@@ -25,7 +25,7 @@ from ticketlens.operators.sampling import random_split as _random_split
 from ticketlens.operators.sampling import stratified_split as _stratified_split
 from ticketlens.plans import tables as TB
 from ticketlens.sources.reports import write_json
-from ticketlens.sources.store import read_stored, stored, write_table
+from ticketlens.sources.store import materialize, read_stored, stored, write_table
 from ticketlens.workspace import build_lock, fresh_dir, path_exists
 
 CLASSIFIER_FEATURES = 16384
@@ -192,8 +192,14 @@ def regression_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def regressor_split(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    train, test = _random_split(TB.regression_rows(spark, source), (0.8, 0.2), seed=42)
-    return train, test
+    """(train, test) rows of the regressors; split once and stored next to the models."""
+
+    def build() -> DataFrame:
+        train, test = _random_split(TB.regression_rows(spark, source), (0.8, 0.2), seed=42)
+        return train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
+
+    rows = materialize(spark, build, f"{models_dir(spark, source)}/regressor_rows", 0, ["held_out"])
+    return rows.where("not held_out").drop("held_out"), rows.where("held_out").drop("held_out")
 
 
 def regressor_model(spark: SparkSession, source: str, version: str, refit: bool = False) -> PipelineModel:
