@@ -73,6 +73,16 @@ def test_stream_classify_matches_batch(spark):
         assert abs(sum(r.probability) - 1) < 1e-9 and r.prediction == r.probability.index(max(r.probability))
 
 
+def test_small_files_share_a_batch(spark):
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    folder, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/checkpoint"
+    write_file(folder, "f_000.csv", FILE_A)
+    write_file(folder, "f_001.csv", FILE_B)
+    query = ST.stream_append(ST.stream_requests(spark, folder, max_bytes=1_000_000), out, ckpt)
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    assert spark.read.parquet(out).count() == 4
+
+
 def test_interval_trigger_appends_until_stopped(spark):
     base = tempfile.mkdtemp(prefix="tl-stream-")
     folder, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/checkpoint"
