@@ -126,3 +126,18 @@ def test_vocabulary_and_bag_of_words(spark):
     assert [(r.term, r.term_index) for r in vocab.orderBy("term_index").collect()] == [("x", 0), ("y", 1)]
     bow = {(r.unique_key, r.term): r.cnt for r in FT.bag_of_words(df, vocab).collect()}
     assert bow == {("a", "x"): 2.0, ("a", "y"): 1.0, ("b", "y"): 1.0, ("c", "y"): 1.0, ("c", "x"): 1.0}
+
+
+def test_label_codes_are_not_joined_for_the_fit(spark, monkeypatch):
+    rows = [(lab, [word, "x"]) for lab, word in (("A", "rat"), ("B", "heat"), ("A", "mouse"), ("B", "cold"))] * 3
+    train = spark.createDataFrame(rows, "label_canonical string, tokens array<string>")
+    plans, fit = [], C.LogisticRegression.fit
+
+    def watched(self, df, params=None):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return fit(self, df, params)
+
+    monkeypatch.setattr(C.LogisticRegression, "fit", watched)
+    model = C.train_classifier(train, num_features=32, min_doc_freq=1, max_iter=5)
+    assert C.model_labels(model) == ["A", "B"]
+    assert len(plans) == 1 and "Join" not in plans[0]

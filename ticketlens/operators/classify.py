@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,10 @@ def train_classifier(
     try:
         counts = distinct.groupBy(label_col).agg(F.sum("_copies").alias("n"), F.count("*").alias("rows")).orderBy(F.desc("n"), label_col).collect()
         labels = [r[0] for r in counts]
-        coded = T.StructType([distinct.schema[label_col], T.StructField("_label_idx", T.DoubleType())])
-        codes = train.sparkSession.createDataFrame([(label, float(i)) for i, label in enumerate(labels)], coded)
+        # Not a join: each of the partitions merged below would hold its own copy of the codes.
+        codes = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol="_label_idx")
         term_counts = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features)
-        hashed = term_counts.transform(distinct.join(F.broadcast(codes), label_col))
+        hashed = term_counts.transform(codes.transform(distinct))
         # Document frequencies count every copy.
         single = hashed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
         idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=min_doc_freq).fit(single)
