@@ -72,3 +72,23 @@ def test_copies_of_a_row_are_drawn_independently(spark):
     assert sample.count() == 5000
     shares = [r["count"] for r in sample.groupBy("unique_key").count().collect()]
     assert len(shares) == 50 and 50 < min(shares) and max(shares) < 150
+
+
+def test_only_repeated_rows_are_grouped_for_their_draws(spark, monkeypatch):
+    rows = [(str(i), "A", ["t", str(i)]) for i in range(500)] + [("twice", "A", ["t"])] * 2 + [(None, None, None)] * 3
+    df = spark.createDataFrame(rows, "unique_key string, label_canonical string, tokens array<string>")
+    grouped, group = [], type(df).groupBy
+
+    def watched(self, *cols):
+        if len(cols) == 3:
+            grouped.append(self.count())
+        return group(self, *cols)
+
+    def drawn():
+        return sorted(map(repr, S._draw(df, 1).collect()))
+
+    monkeypatch.setattr(type(df), "groupBy", watched)
+    found = drawn()
+    assert grouped == [5] and len(found) == 505
+    monkeypatch.setattr(S, "MAX_REPEATED", 1)
+    assert drawn() == found and grouped == [5, 505]
