@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tests.llm.texts import documents, varied_texts
 from ticketlens.llm import text_blocks
-from ticketlens.llm.near_dedup import _possible_pairs, near_duplicates
+from ticketlens.llm.near_dedup import _open_to, _possible_pairs, near_duplicates
 
 
 def shingles(text):
@@ -67,6 +67,18 @@ def test_members_of_one_component_are_not_compared(spark):
     assert pairs.where("a = 0").count() == pairs.count() == 5000
 
 
+def test_sets_too_different_for_a_link_never_meet(spark):
+    # 3,000 sets of 100 shingles in as many components; 12 of each come before the shared one, so 88 are left and 92 are needed.
+    apart = spark.range(3000).selectExpr("id", "id as part", "100L as n", "7L as shingle", "13 as place")
+    assert _open_to(apart, 85).count() == 0
+    # Smaller sets need less in common, but only from a set that leaves them enough.
+    small = spark.createDataFrame([(5000, 5000, 90, 7, 1), (5001, 5001, 91, 7, 1)], apart.schema)
+    assert {(r.id, r.m) for r in _open_to(apart.union(small), 85).collect()} == {(i, m) for i in (5000, 5001) for m in (90, 91, 100)} | {
+        (i, m) for i in range(3000) for m in (90, 91)
+    }
+    assert _possible_pairs(apart.union(small), 85).count() == 6001
+
+
 def test_empty_table_repeated_ids_and_clashing_columns(spark):
     assert near_duplicates(spark, documents(spark, [])).count() == 0
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (None, "a b c d e f", None), (2, "A b c d e f", "k")]
