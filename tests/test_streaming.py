@@ -50,6 +50,22 @@ def test_stream_equals_batch_across_restart(spark):
     assert second.borough == "" and rows[("f_001.csv", 1)].problem == ""
 
 
+def test_local_checkpoints_start_no_process_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="tl-stream-")
+    with ST.light_checkpoints(spark, f"{folder}/checkpoint"):
+        writers = spark._jvm.org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        writer = writers.create(path, spark._jsparkSession.sessionState().newHadoopConf())
+        assert writer.getClass().getSimpleName() == "FileSystemBasedCheckpointFileManager"
+    assert spark.conf.get(ST.CHECKPOINT_WRITER, None) is None
+    spark.conf.set(ST.CHECKPOINT_WRITER, "named.by.the.Session")
+    try:
+        with ST.light_checkpoints(spark, f"{folder}/checkpoint"):
+            assert spark.conf.get(ST.CHECKPOINT_WRITER) == "named.by.the.Session"
+    finally:
+        spark.conf.unset(ST.CHECKPOINT_WRITER)
+
+
 def test_stream_classify_matches_batch(spark):
     rows = [(f"k{i}", "AB"[i % 2], ["rat", "mouse"] if i % 2 == 0 else ["heat", "cold"]) for i in range(40)]
     train = spark.createDataFrame(rows, "unique_key string, label_canonical string, tokens array<string>")
