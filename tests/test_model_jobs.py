@@ -3,6 +3,7 @@
 import os
 import re
 import shutil
+import threading
 from collections import Counter
 
 import numpy as np
@@ -112,3 +113,21 @@ def test_stored_sentence_vectors_carry_the_label_of_their_own_text(spark, sf0001
     labels = vectors._label_per_text(spark, folder).where(F.col("unique_key") == row.unique_key).collect()
     assert {r.problem_detail: r.label_canonical for r in labels}["another text"] == "AAA"
     assert all(r.label_canonical != "AAA" for r in labels if r.problem_detail == row.problem_detail)
+
+
+def test_missing_models_are_trained_side_by_side(monkeypatch):
+    class AllStarted(Exception):
+        pass
+
+    together = threading.Barrier(5)
+
+    def training(*_):
+        together.wait(timeout=20)
+        raise AllStarted
+
+    for module, name in (
+        (vectors, "sentence_clustering"), (vectors, "word_clustering"), (models, "classifier_model"), (models, "regressor_model")
+    ):
+        monkeypatch.setattr(module, name, training)
+    with pytest.raises(AllStarted):
+        models.model_roundtrip(None, "")
