@@ -66,6 +66,22 @@ def test_local_checkpoints_start_no_process_per_file(spark):
         spark.conf.unset(ST.CHECKPOINT_WRITER)
 
 
+def test_listing_many_files_takes_few_tasks(spark):
+    base = tempfile.mkdtemp(prefix="tl-stream-")
+    folder, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/checkpoint"
+    for i in range(40):
+        write_file(folder, f"f_{i:03d}.csv", FILE_A)
+    jobs = spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup(None))
+    stream = ST.stream_requests(spark, folder, max_bytes=1_000_000)
+    query = ST.stream_append(stream, out, ckpt)
+    listed = set(jobs.getJobIdsForGroup(None)) - before
+    stages = [s for job in {*listed, *jobs.getJobIdsForGroup(str(query.runId))} for s in jobs.getJobInfo(job).stageIds]
+    assert listed and max(jobs.getStageInfo(s).numTasks for s in stages) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(out).count() == 80
+    assert spark.conf.get(ST.LISTING_TASKS) == "10000"
+
+
 def test_stream_classify_matches_batch(spark):
     rows = [(f"k{i}", "AB"[i % 2], ["rat", "mouse"] if i % 2 == 0 else ["heat", "cold"]) for i in range(40)]
     train = spark.createDataFrame(rows, "unique_key string, label_canonical string, tokens array<string>")
